@@ -20,11 +20,16 @@ from pipewright.operators.base import ColumnsEstimator, FittedModel
 MAX_CATEGORIES = 50_000
 
 
-def fit_categories(dataset: DataFrame, cols: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct category texts per column, in one map-side-combined pass."""
+def fit_categories(dataset: DataFrame, cols: list[str], null_category: bool = True) -> dict[str, list[str]]:
+    """Sorted distinct category texts per column, in one map-side-combined pass.
+
+    With ``null_category`` null is the category 'nan' (sorted last); without
+    it nulls are left out.
+    """
     if not cols:
         return {}
-    parts = [F.struct(F.lit(c).alias("c"), category_text(col(c)).alias("v")) for c in cols]
+    text = category_text if null_category else (lambda c: c.cast("string"))
+    parts = [F.struct(F.lit(c).alias("c"), text(col(c)).alias("v")) for c in cols]
     rows = (dataset.select(F.explode(F.array(*parts)).alias("s")).select("s.c", "s.v")
             .distinct().groupBy("c").agg(F.count("*").alias("n")).collect())
     too_many = [r["c"] for r in rows if r["n"] > MAX_CATEGORIES]
@@ -33,7 +38,7 @@ def fit_categories(dataset: DataFrame, cols: list[str]) -> dict[str, list[str]]:
                          f"hash or bucket them before one-hot or label encoding")
     found = {c: [] for c in cols}
     for r in (dataset.select(F.explode(F.array(*parts)).alias("s")).select("s.c", "s.v")
-              .distinct().collect()):
+              .where(F.col("v").isNotNull()).distinct().collect()):
         found[r["c"]].append(r["v"])
     return {c: sort_categories(v) for c, v in found.items()}
 
@@ -109,12 +114,22 @@ class LabelEncoderModel(_CodeModel):
     """0-based integer codes in sorted category order; unseen values get 0."""
 
 
-class LabelEncoder(ColumnsEstimator):
+class HasNullCategory(Params):
+    null_category = Param(Params._dummy(), "null_category", "treat null as the category 'nan'",
+                          typeConverter=TypeConverters.toBoolean)
+
+
+class LabelEncoder(ColumnsEstimator, HasNullCategory):
     model_class = LabelEncoderModel
 
+    def __init__(self, inputCols: list[str] | None = None, null_category: bool = True):
+        super().__init__(inputCols)
+        self._set(null_category=null_category)
+
     def _fit(self, dataset: DataFrame):
         cols = self._present(dataset)
-        return self._make(cols, {"categories": fit_categories(dataset, cols)})
+        cats = fit_categories(dataset, cols, self.getOrDefault(self.null_category))
+        return self._make(cols, {"categories": cats})
 
 
 class OrdinalEncoderModel(_CodeModel):

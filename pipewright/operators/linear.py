@@ -1,9 +1,9 @@
 """Least squares, ridge, lasso and elastic net from the centred Gram matrix.
 
 For tall, narrow data the sufficient statistics of every squared-loss linear
-model are the feature means, the centred Gram matrix X'X and X'y: two
-aggregations (means, then centred cross-products, each a single map-side
-combined ``agg``) reduce any number of rows to a d x d matrix.  The small
+model are the feature means, the centred Gram matrix X'X and X'y: one
+distributed pass (per-partition NumPy blocks merged on the driver) reduces
+any number of rows to a d x d matrix.  The small
 solve runs on the driver: the minimum-norm least-squares solution (so
 collinear one-hot columns give a well-defined answer), ridge by a linear
 solve, and lasso/elastic net by coordinate descent on the Gram matrix.  The
@@ -13,6 +13,7 @@ intercept is never penalised.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -24,29 +25,57 @@ from pipewright.operators.base import FittedModel, HasState
 
 
 def gram_statistics(df: DataFrame, features: str, label: str, d: int) -> dict:
-    """n, feature means, label mean, centred X'X, X'y and y'y in two aggregations."""
-    arr = vector_to_array(F.col(features))
-    x = [arr[i] for i in range(d)]
-    y = F.col(label).cast("double")
-    r = df.agg(F.count("*").alias("n"), F.avg(y).alias("my"),
-               *[F.avg(x[i]).alias(f"m{i}") for i in range(d)]).collect()[0]
-    n = r["n"]
+    """n, feature means, label mean, centred X'X, X'y and y'y in one distributed pass.
+
+    Each partition reduces its rows to (n, means, centred cross-products) with
+    NumPy; the driver merges the partials with the parallel update of Chan,
+    Golub and LeVeque, so only d x d numbers per partition leave the executors.
+    """
+    data = df.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"))
+
+    def partial(batches):
+        n, mx, my = 0, np.zeros(d), 0.0
+        G, c, yy = np.zeros((d, d)), np.zeros(d), 0.0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            X = np.stack(pdf["x"].to_numpy()).astype(float)
+            y = pdf["y"].to_numpy(dtype=float)
+            m = len(y)
+            bx, by = X.mean(axis=0), y.mean()
+            Xc, yc = X - bx, y - by
+            bG, bc, byy = Xc.T @ Xc, Xc.T @ yc, yc @ yc
+            tot = n + m
+            dx, dy = bx - mx, by - my
+            G += bG + np.outer(dx, dx) * n * m / tot
+            c += bc + dx * dy * n * m / tot
+            yy += byy + dy * dy * n * m / tot
+            mx += dx * m / tot
+            my += dy * m / tot
+            n = tot
+        yield pd.DataFrame({"n": [n], "mx": [mx.tolist()], "my": [my], "G": [G.ravel().tolist()],
+                            "c": [c.tolist()], "yy": [yy]})
+
+    parts = data.mapInPandas(partial, "n long, mx array<double>, my double, G array<double>, "
+                                      "c array<double>, yy double").collect()
+    n, mx, my = 0, np.zeros(d), 0.0
+    G, c, yy = np.zeros((d, d)), np.zeros(d), 0.0
+    for p in parts:
+        m = p["n"]
+        if not m:
+            continue
+        bx, by = np.array(p["mx"]), p["my"]
+        tot = n + m
+        dx, dy = bx - mx, by - my
+        G += np.array(p["G"]).reshape(d, d) + np.outer(dx, dx) * n * m / tot
+        c += np.array(p["c"]) + dx * dy * n * m / tot
+        yy += p["yy"] + dy * dy * n * m / tot
+        mx += dx * m / tot
+        my += dy * m / tot
+        n = tot
     if not n:
         raise ValueError("no training rows")
-    mx = np.array([r[f"m{i}"] for i in range(d)], dtype=float)
-    my = float(r["my"])
-    xc = [x[i] - F.lit(float(mx[i])) for i in range(d)]
-    yc = y - F.lit(my)
-    aggs = [F.sum(yc * yc).alias("yy")]
-    aggs += [F.sum(xc[i] * yc).alias(f"c{i}") for i in range(d)]
-    aggs += [F.sum(xc[i] * xc[j]).alias(f"g{i}_{j}") for i in range(d) for j in range(i, d)]
-    r2 = df.agg(*aggs).collect()[0]
-    G = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            G[i, j] = G[j, i] = r2[f"g{i}_{j}"]
-    c = np.array([r2[f"c{i}"] for i in range(d)], dtype=float)
-    return {"n": n, "mx": mx, "my": my, "G": G, "c": c, "yy": float(r2["yy"])}
+    return {"n": n, "mx": mx, "my": my, "G": G, "c": c, "yy": yy}
 
 
 def _scales(G: np.ndarray) -> np.ndarray:

@@ -12,7 +12,8 @@ OUTPUT_DIR_CONF = "spark.pipewright.outputDir"
 
 
 def build_session(master: str = "local[*]", app: str = "pipewright",
-                  shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g",
+                  **extra: str) -> SparkSession:
     """A session with the settings the library relies on.
 
     UTC session time zone (timestamps are NTZ), AQE with partition coalescing
@@ -25,7 +26,8 @@ def build_session(master: str = "local[*]", app: str = "pipewright",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", driver_memory))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in extra.items():
