@@ -11,6 +11,9 @@ from tests.conftest import assert_same_rows
     (profiling.histogram_bins, profiling.AREA_HISTOGRAM_SQL),
     (profiling.boxplot_outliers, profiling.PRICE_BOXPLOT_SQL),
     (profiling.correlation_pearson, profiling.PEARSON_MATRIX_SQL),
+    (profiling.correlation_spearman, profiling.SPEARMAN_MATRIX_SQL),
+    (profiling.column_stats, profiling.COLUMN_STATS_SQL),
+    (profiling.profile_columns, profiling.PROFILE_SQL),
 ])
 def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql):
     for d in (sf_dir, odd_dir):
@@ -51,3 +54,46 @@ def test_exact_quantiles_match_numpy(spark):
     for r in (0, 1234, 3699):
         v, below = stats[("x", r)]
         assert v == s[r] and below == int((s < v).sum())
+
+
+def _tau_b(x, y):
+    import numpy as np
+    ok = ~(np.isnan(x) | np.isnan(y))
+    x, y = x[ok], y[ok]
+    dx = np.sign(x[:, None] - x[None, :])
+    dy = np.sign(y[:, None] - y[None, :])
+    s = (dx * dy).sum() / 2
+    n = len(x)
+    p = n * (n - 1) / 2
+    tx = ((dx == 0).sum() - n) / 2
+    ty = ((dy == 0).sum() - n) / 2
+    den = (p - tx) * (p - ty)
+    return s / den ** 0.5 if den > 0 else 0.0
+
+
+def test_kendall_matches_brute_force(spark, data_root):
+    import numpy as np
+    d = f"{data_root}/sf0.001"
+    got = {(r.col_a, r.col_b): r.corr for r in profiling.correlation_kendall(spark, d).collect()}
+    pdf = spark.read.parquet(f"{d}/listings.parquet").select(*profiling.NUMERIC_COLUMNS).toPandas()
+    cols = {c: pdf[c].astype(float).replace([np.inf, -np.inf], np.nan).to_numpy() for c in pdf.columns}
+    for (a, b), v in got.items():
+        want = _tau_b(cols[a], cols[b]) if a != b else (1.0 if len(set(cols[a][~np.isnan(cols[a])])) > 1 else 0.0)
+        assert abs(v - want) < 1e-9, (a, b, v, want)
+
+
+def test_kendall_blocks_agree_with_single_block(spark):
+    import numpy as np
+    from pipewright.operators import rank_correlation as rc
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 40, 3000).astype(float)
+    y = (x + rng.integers(0, 25, 3000)).astype(float)
+    y[::17] = np.nan
+    df = spark.createDataFrame([(float(a), None if np.isnan(b) else float(b)) for a, b in zip(x, y)], "x double, y double")
+    old = rc.CELLS_PER_GROUP
+    try:
+        rc.CELLS_PER_GROUP = 50
+        blocked = {(r.col_a, r.col_b): r.corr for r in rc.correlation_kendall(df, ["x", "y"]).collect()}
+    finally:
+        rc.CELLS_PER_GROUP = old
+    assert abs(blocked[("x", "y")] - _tau_b(x, y)) < 1e-9
