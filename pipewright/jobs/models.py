@@ -29,7 +29,7 @@ from pipewright.jobs.common import HOUSE_COUNTS, ROW_KEYS, is_train
 from pipewright.operators import split
 from pipewright.operators.bayes import GaussianNB, MultinomialNB
 from pipewright.operators.ensembles import AdaBoostClassifier
-from pipewright.operators.features import fit_features
+from pipewright.operators.features import fit_array_features
 from pipewright.operators.kernel import EpsilonSVR, fit_svc
 from pipewright.operators.linear import LeastSquares
 from pipewright.operators.online import MixingClassifier
@@ -68,7 +68,7 @@ def model_frame(spark: SparkSession, data_dir: str, task: str, numeric: list[str
     categories = MODEL_CATEGORIES if categories is None else categories
     rows = listings(spark, data_dir).where(F.col(target).isNotNull())
     train_raw, test_raw = rows.where(is_train()), rows.where(~is_train())
-    prep, names = fit_features(train_raw, numeric, categories, standardize)
+    prep, names = fit_array_features(train_raw, numeric, categories, standardize)
 
     def shape(df):
         return prep.transform(df).select(*ROW_KEYS, F.col(target).alias("actual"),

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from pipewright.jobs.common import CATEGORY_COLUMNS, HOUSE_COUNTS, ROW_KEYS, is_train
 from pipewright.operators import metrics, split
-from pipewright.operators.encode import LabelEncoder, OneHotEncoder
-from pipewright.operators.features import LazyAssembler
-from pipewright.operators.impute import MeanImputer
+from pipewright.operators.encode import LabelEncoder
+from pipewright.operators.features import fit_array_features
 from pipewright.operators.linear import LeastSquares
-from pipewright.operators.scale import MinMaxScaler, StandardScaler
+from pipewright.operators.scale import MinMaxScaler
 from pipewright.plans.bundle import Bundle, fitted_parameters, load_bundle, save_bundle
 from pipewright.session import run_folder
 from pipewright.sources.tables import listings
@@ -33,28 +32,12 @@ SOLD_NUMERIC = ["price"] + HOUSE_COUNTS
 
 def fit_bundle(train: DataFrame, numeric: list[str], categorical: list[str], target: str,
                model: str = "ols", standardize: bool = True) -> Bundle:
-    """Fit fill, one-hot, (standardise), assemble and a model on ``train``, stage by stage."""
-    stages = []
-    cur = train
-    imp = MeanImputer(numeric).fit(cur)
-    cur = imp.transform(cur)
-    onehot = OneHotEncoder(categorical).fit(cur)
-    cur = onehot.transform(cur)
-    physical = list(numeric) + onehot.output_columns()
-    names = list(numeric) + onehot.display_names()
-    stages += [imp, onehot]
-    if standardize:
-        scaler = StandardScaler(physical).fit(cur)
-        cur = scaler.transform(cur)
-        stages.append(scaler)
-    assembler = LazyAssembler(physical)
-    assembler._set(names=physical)
-    cur = assembler.transform(cur).withColumn("label", F.col(target).cast("double"))
-    stages.append(assembler)
-    cur = cur.select("features", "label").cache()
+    """Fit mean fill, one-hot, standardisation and a model on ``train`` as one bundle."""
+    prep, names = fit_array_features(train, numeric, categorical, standardize)
+    cur = prep.transform(train).select("features", F.col(target).cast("double").alias("label")).cache()
     try:
         if model == "ols":
-            fitted = LeastSquares(numFeatures=len(physical), method="ols").fit(cur)
+            fitted = LeastSquares(numFeatures=len(names), method="ols").fit(cur)
             task, extra = "regression", {}
         else:
             fitted = LogisticRegression(maxIter=100, regParam=0.0, tol=1e-10, family="binomial").fit(cur)
@@ -62,8 +45,8 @@ def fit_bundle(train: DataFrame, numeric: list[str], categorical: list[str], tar
             task, extra = "classification", {"classes": classes}
     finally:
         cur.unpersist()
-    stages.append(fitted)
-    return Bundle(PipelineModel(stages), list(numeric) + list(categorical), target, names, task, extra)
+    return Bundle(PipelineModel([*prep.stages, fitted]), list(numeric) + list(categorical), target, names,
+                  task, extra)
 
 
 def price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +123,7 @@ def fit_step_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     _, bundle, n_fit = _fit_chain(spark, data_dir)
     folder = run_folder(spark, "fit_step_chain")
     save_bundle(bundle, f"{folder}/bundle")
-    n_onehot = len(bundle.model.stages[1].output_columns())
+    n_onehot = bundle.model.stages[1].output_size()
     n = len(HOUSE_COUNTS)
     rows = [(1, "impute_mean", n, n_fit), (2, "encode_onehot", n + n_onehot, n_fit),
             (3, "scale_standard", n + n_onehot, n_fit), (4, "linear_regression", n + n_onehot, n_fit)]
@@ -151,7 +134,7 @@ def stage_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced listings as they stand after the chain's second stage (fill, then one-hot)."""
     rows, bundle, _ = _fit_chain(spark, data_dir)
     imp, onehot = bundle.model.stages[0], bundle.model.stages[1]
-    n_cols = len(HOUSE_COUNTS) + len(onehot.output_columns())
+    n_cols = len(HOUSE_COUNTS) + onehot.output_size()
     after_fill = imp.transform(rows)
     return after_fill.select(*ROW_KEYS, F.col("area"),
                              onehot.hot_column("furnishingstatus").alias("furnishingstatus_hot"),

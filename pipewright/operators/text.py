@@ -60,7 +60,12 @@ def term_counts(df: DataFrame, text_col: str, keys: list[str], k: int = 100,
 
 
 def tfidf(df: DataFrame, text_col: str, keys: list[str], k: int = 100) -> tuple[DataFrame, dict]:
-    """Row-L2-normalised count x (ln((1+n)/(1+df)) + 1) over the top-k vocabulary."""
+    """Row-L2-normalised count x (ln((1+n)/(1+df)) + 1) over the top-k vocabulary.
+
+    Document frequencies come from the sparse per-row counts (one
+    ``groupBy(term)``, at most k groups); the per-row norm is computed inside
+    the row's own count array, so rows are never regrouped.
+    """
     tok = df.select(*keys, word_tokens(col(text_col)).alias("tokens")).cache()
     try:
         vocab = top_terms(tok, k)
@@ -71,16 +76,20 @@ def tfidf(df: DataFrame, text_col: str, keys: list[str], k: int = 100) -> tuple[
             return empty, {}
         cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="_tf")
         dense = cv.transform(tok).select(*keys, vector_to_array("_tf").alias("_c"))
-        dfs = dense.agg(*[F.count_if(F.col("_c")[i] > 0).alias(f"d{i}") for i in range(len(vocab))]).collect()[0]
-        idf = {t: math.log((1 + n) / (1 + dfs[f"d{i}"])) + 1.0 for i, t in enumerate(vocab)}
+        terms = F.array(*[F.lit(t) for t in vocab])
+        present = (dense.select(F.explode(F.filter(F.arrays_zip(terms.alias("term"), F.col("_c").alias("c")),
+                                                   lambda z: z["c"] > 0)).alias("z"))
+                   .groupBy(F.col("z.term").alias("term")).count().collect())
+        dfs = {r["term"]: r["count"] for r in present}
+        idf = {t: math.log((1 + n) / (1 + dfs.get(t, 0))) + 1.0 for t in vocab}
     finally:
         tok.unpersist()
     idf_arr = F.array(*[F.lit(idf[t]) for t in vocab])
     w = F.zip_with(F.col("_c"), idf_arr, lambda c, i: c * i)
     norm = F.sqrt(F.aggregate(w, F.lit(0.0), lambda acc, x: acc + x * x))
-    terms = F.array(*[F.lit(t) for t in vocab])
     weighted = dense.select(*keys, F.arrays_zip(terms.alias("term"), F.col("_c").alias("count"),
-                                                F.transform(w, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0))).alias("weight")).alias("z"))
+                                                F.transform(w, lambda x: F.when(norm > 0, x / norm)
+                                                            .otherwise(F.lit(0.0))).alias("weight")).alias("z"))
     out = (weighted.select(*keys, F.explode(F.filter("z", lambda s: s["count"] > 0)).alias("p"))
            .select(*keys, F.col("p.term").alias("term"), F.col("p.weight").alias("weight")))
     return out, idf

@@ -15,3 +15,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
+
+
+def load_dataset(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a CSV file or folder with a header.
+
+    Quoted fields may span lines; every missing marker (empty, NA, N/A, NaN,
+    null, None and the rest of the usual list) becomes null before typing.
+    With no schema, columns are typed from the data after the markers are
+    removed: a column whose remaining text all parses as a number becomes
+    DOUBLE, otherwise it stays STRING.
+    """
+    from pyspark.sql import functions as F
+
+    from pipewright.functions.columns import DECIMAL_NUMBER_PATTERN, q
+    from pipewright.sources.csv_text import missing_to_null
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    raw = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
+    if schema is not None:
+        return raw
+    cleaned = raw.select(*[missing_to_null(F.col(q(c))).alias(c) for c in raw.columns])
+    checks = cleaned.agg(*[F.bool_and(F.col(q(c)).rlike(DECIMAL_NUMBER_PATTERN) | F.col(q(c)).isNull())
+                           .alias(f"n{i}") for i, c in enumerate(cleaned.columns)]).first()
+    return cleaned.select(*[(F.col(q(c)).try_cast("double") if checks[f"n{i}"] else F.col(q(c))).alias(c)
+                            for i, c in enumerate(cleaned.columns)])

@@ -26,7 +26,7 @@ def test_embed_with_model(spark):
 
 def test_score_network(spark):
     from pipewright.operators.inference import score_network
-    rows = [(1, [1.0, 1, 1, 1, 0, 0, 0, 0]), (2, [0.0, 0, 0, 0, 0, 0, 0, 0])]
+    rows = [(1, [1.0, 1.0, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0]), (2, [0.0] * 8)]
     df = spark.createDataFrame(rows, "k int, x array<float>")
     got = {r.k: r.probabilities for r in score_network(df, "x", [2, 4], _softmax_model, 2).collect()}
-    assert got[2] == [0.5, 0.5] and got[1][0] > 0.98 and abs(sum(got[1]) - 1) < 1e-12
+    assert got[2] == [0.5, 0.5] and got[1][0] > 0.98 and abs(sum(got[1]) - 1) < 1e-6  # float32 tensors

@@ -43,8 +43,10 @@ def test_lasso_optimality(spark, reg_frame):
     Xc, yc = X - X.mean(0), y - y.mean()
     grad = Xc.T @ (Xc @ w - yc) / n
     active = np.abs(w) > 0
-    assert np.allclose(grad[active], -np.sign(w[active]), atol=1e-2)
-    assert np.all(np.abs(grad[~active]) <= 1 + 1e-2)
+    # KKT conditions, to a tolerance relative to the scale of the unpenalised gradient
+    tol = 1e-9 * np.abs(Xc.T @ yc / n).max()
+    assert np.all(np.abs(grad[active] + np.sign(w[active])) <= tol)
+    assert np.all(np.abs(grad[~active]) <= 1 + tol)
 
 
 def test_naive_bayes_match_numpy(spark, odd_dir):
@@ -84,7 +86,7 @@ def test_perceptron_separates_planted_data(spark):
     from pipewright.operators.online import MixingClassifier
     df, _, y = _planted(spark)
     for rule in ("perceptron", "pa1"):
-        model = MixingClassifier(rule, patience=50).fit(df.repartition(3))
+        model = MixingClassifier(rule).fit(df.repartition(3))
         acc = model.transform(df).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         assert acc >= (1.0 if rule == "perceptron" else 0.97)
 

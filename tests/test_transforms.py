@@ -25,7 +25,6 @@ def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql):
 
 
 def test_small_edge_cases(spark):
-    from pyspark.sql import functions as F
     from pipewright.operators import encode, impute, scale
     df = spark.createDataFrame([(1.0,), (2.0,), (None,), (float("nan"),)], "x double")
     assert impute.MeanImputer(["x"]).fit(df).get_state()["fill"]["x"] == 1.5

@@ -2,9 +2,6 @@ import csv
 import io
 import json
 
-import pytest
-from pyspark.sql import functions as F
-
 from pipewright.jobs import graphs, uploads
 from pipewright.plans.graphs import validate_graph
 from pipewright.sources import csv_text
