@@ -3,9 +3,10 @@
 Finding the value at a given rank (for exact quantiles, exact-size splits
 and fold boundaries) is done by histogram refinement: one aggregation counts
 values per equal-width bucket of the current value range, the bucket holding
-the wanted rank becomes the next range, and so on.  Only the bucket counts
-(a few thousand rows per target) reach the driver, and the last, small
-bucket (at most ``collect_limit`` values) is read to finish exactly.  Each
+the wanted rank becomes the next range, and so on.  Targets whose ranks fall
+in the same range share one histogram.  Only the bucket counts (a few
+thousand rows per range) reach the driver, and the last, small bucket (at
+most ``COLLECT_LIMIT`` values) is read to finish exactly.  Each
 level is a map-side-combined ``groupBy`` with no single-partition window and
 no per-group buffer of distinct values, so it holds at any table size.
 """
@@ -84,23 +85,29 @@ def order_statistics(df: DataFrame, values: dict[str, Column], ranks: dict[str,
     active = [t for t in active if t.value is None]
     to_collect: list[_Target] = []
     while active:
-        # One pass: bucket counts, minima and maxima for every target's current range.
+        # One pass: bucket counts, minima and maxima per distinct current range;
+        # targets of the same column whose ranks fall in the same range share it.
+        groups: dict[tuple, int] = {}
+        for t in active:
+            groups.setdefault((t.name, tuple(t.chain), t.lo, t.hi), len(groups))
         exprs = []
-        for i, t in enumerate(active):
-            x = values[t.name].cast("double")
-            b = F.when(_in_chain(x, t.chain), _bucket(x, t.lo, _width(t.lo, t.hi)))
-            exprs.append(F.struct(F.lit(i).alias("t"), b.alias("b"), x.alias("x")))
+        for (name, chain, lo, hi), gi in groups.items():
+            x = values[name].cast("double")
+            b = F.when(_in_chain(x, list(chain)), _bucket(x, lo, _width(lo, hi)))
+            exprs.append(F.struct(F.lit(gi).alias("t"), b.alias("b"), x.alias("x")))
         long = (df.select(F.explode(F.array(*exprs)).alias("s"))
                 .select("s.t", "s.b", "s.x").where(F.col("b").isNotNull()))
         hist = (long.groupBy("t", "b")
                 .agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
                 .collect())
-        per_target: dict[int, list] = {}
+        per_group: dict[int, list] = {}
         for row in hist:
-            per_target.setdefault(row["t"], []).append(row)
+            per_group.setdefault(row["t"], []).append(row)
+        for rows in per_group.values():
+            rows.sort(key=lambda r: r["b"])
         still = []
-        for i, t in enumerate(active):
-            rows = sorted(per_target.get(i, []), key=lambda r: r["b"])
+        for t in active:
+            rows = per_group.get(groups[(t.name, tuple(t.chain), t.lo, t.hi)], [])
             cum = t.below
             for row in rows:
                 if cum + row["n"] > t.rank:
@@ -119,17 +126,22 @@ def order_statistics(df: DataFrame, values: dict[str, Column], ranks: dict[str,
                 still.append(t)
         active = still
     if to_collect:
+        groups = {}
+        for t in to_collect:
+            groups.setdefault((t.name, tuple(t.chain)), len(groups))
         exprs = []
-        for i, t in enumerate(to_collect):
-            x = values[t.name].cast("double")
-            exprs.append(F.struct(F.lit(i).alias("t"), F.when(_in_chain(x, t.chain), x).alias("x")))
+        for (name, chain), gi in groups.items():
+            x = values[name].cast("double")
+            exprs.append(F.struct(F.lit(gi).alias("t"), F.when(_in_chain(x, list(chain)), x).alias("x")))
         rows = (df.select(F.explode(F.array(*exprs)).alias("s")).select("s.t", "s.x")
                 .where(F.col("x").isNotNull()).collect())
         got: dict[int, list[float]] = {}
         for row in rows:
             got.setdefault(row["t"], []).append(row["x"])
-        for i, t in enumerate(to_collect):
-            vals = sorted(got.get(i, []))
+        for vals in got.values():
+            vals.sort()
+        for t in to_collect:
+            vals = got.get(groups[(t.name, tuple(t.chain))], [])
             v = vals[t.rank - t.below]
             t.value_below = t.below + sum(1 for x in vals if x < v)
             t.value = v

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pipewright.jobs.common import ROW_KEYS
 from pipewright.operators import text
 from pipewright.session import run_folder
-from pipewright.sources.tables import listings
+from pipewright.sources.tables import listings, spread
 
 
 def vectorize_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts of descriptions over the 100 most frequent terms; vocabulary saved in order."""
-    df = listings(spark, data_dir)
+    df = spread(listings(spark, data_dir).select(*ROW_KEYS, "description"))
     counts, vocab = text.term_counts(df, "description", ROW_KEYS, 100)
     spark.createDataFrame([(i, t) for i, t in enumerate(vocab)], "position int, term string") \
         .write.parquet(f"{run_folder(spark, 'vectorize_count')}/vocabulary")
@@ -21,7 +21,7 @@ def vectorize_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vectorize_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-normalised TF-IDF weights over the 100 most frequent terms; vocabulary and idf saved."""
-    df = listings(spark, data_dir)
+    df = spread(listings(spark, data_dir).select(*ROW_KEYS, "description"))
     weights, idf = text.tfidf(df, "description", ROW_KEYS, 100)
     spark.createDataFrame(sorted(idf.items()), "term string, idf double") \
         .write.parquet(f"{run_folder(spark, 'vectorize_tfidf')}/idf")
@@ -30,13 +30,13 @@ def vectorize_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-free description embeddings: mean of fixed per-token normal vectors."""
-    df = listings(spark, data_dir).select(*ROW_KEYS, "description")
+    df = spread(listings(spark, data_dir).select(*ROW_KEYS, "description"))
     return text.hash_embedding(df, "description", 50, 42).select(*ROW_KEYS, "embedding")
 
 
 def embed_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word vectors learned from all descriptions; each listing is the mean of its words' vectors."""
-    df = listings(spark, data_dir).select(*ROW_KEYS, "description")
+    df = spread(listings(spark, data_dir).select(*ROW_KEYS, "description"))
     model = text.fit_word2vec(df, "description", 50, 5, 1, 42)
     model.getVectors().write.parquet(f"{run_folder(spark, 'embed_word2vec')}/word_vectors")
     return text.word2vec_embedding(df, model, "description", 50).select(*ROW_KEYS, "embedding")

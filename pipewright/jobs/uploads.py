@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pipewright.functions.columns import DECIMAL_NUMBER_PATTERN
 from pipewright.session import run_folder
 from pipewright.sources import csv_text
-from pipewright.sources.tables import read_table
+from pipewright.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_text.parse_uploads(_uploads(spark, data_dir))
+    return csv_text.parse_uploads(spread(_uploads(spark, data_dir)))
 
 
 def load_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

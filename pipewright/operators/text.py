@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import CountVectorizerModel, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from pipewright.functions.columns import col
 
@@ -85,27 +88,36 @@ def tfidf(df: DataFrame, text_col: str, keys: list[str], k: int = 100) -> tuple[
     finally:
         tok.unpersist()
     idf_arr = F.array(*[F.lit(idf[t]) for t in vocab])
-    w = F.zip_with(F.col("_c"), idf_arr, lambda c, i: c * i)
-    norm = F.sqrt(F.aggregate(w, F.lit(0.0), lambda acc, x: acc + x * x))
-    weighted = dense.select(*keys, F.arrays_zip(terms.alias("term"), F.col("_c").alias("count"),
-                                                F.transform(w, lambda x: F.when(norm > 0, x / norm)
-                                                            .otherwise(F.lit(0.0))).alias("weight")).alias("z"))
-    out = (weighted.select(*keys, F.explode(F.filter("z", lambda s: s["count"] > 0)).alias("p"))
-           .select(*keys, F.col("p.term").alias("term"), F.col("p.weight").alias("weight")))
+    # Raw weights and the row norm are computed once per row; the division
+    # happens after the explode, one scalar per emitted (row, term).
+    weighted = (dense.withColumn("_w", F.zip_with(F.col("_c"), idf_arr, lambda c, i: c * i))
+                .withColumn("_norm", F.sqrt(F.aggregate("_w", F.lit(0.0), lambda acc, x: acc + x * x))))
+    out = (weighted.select(*keys, "_norm", F.explode(F.filter(
+                F.arrays_zip(terms.alias("term"), F.col("_c").alias("count"), F.col("_w").alias("w")),
+                lambda s: s["count"] > 0)).alias("p"))
+           .select(*keys, F.col("p.term").alias("term"), (F.col("p.w") / F.col("_norm")).alias("weight")))
     return out, idf
 
 
-def token_vector(token: Column, size: int, seed: int) -> Column:
-    """A fixed standard-normal vector per token text and seed (Box-Muller on seeded hashes)."""
-    def unit(i: int, j: int) -> Column:
-        h = F.xxhash64(F.lit(seed), F.lit(i), F.lit(j), token)
-        # 53 random bits -> (0, 1), never exactly 0
-        return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
-    vals = []
-    for i in range(size):
-        u1, u2 = unit(i, 0), unit(i, 1)
-        vals.append(F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2))
-    return F.array(*vals)
+def token_vectors(tokens: "pd.Series", size: int, seed: int) -> np.ndarray:
+    """Fixed standard-normal vectors per token: a seeded 64-bit hash of the token text
+    drives a counter-based generator (splitmix64), then Box-Muller.  The result
+    depends only on the token and the seed, in any process on any machine."""
+    import xxhash
+    h = np.array([xxhash.xxh64_intdigest(t.encode("utf-8"), seed) for t in tokens], dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        k = np.arange(1, 2 * size + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        z = h[:, None] + k[None, :]
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z = z ^ (z >> np.uint64(31))
+    u = ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+    return np.sqrt(-2.0 * np.log(u[:, :size])) * np.cos(2.0 * np.pi * u[:, size:])
+
+
+def _text_key(text: Column) -> Column:
+    """A 96-bit key of a text (two independent hashes), so shuffles carry the key, not the text."""
+    return F.struct(F.xxhash64(text).alias("h1"), F.hash(text).alias("h2"))
 
 
 def mean_token_embedding(df: DataFrame, text_col: str, vectors: DataFrame, size: int) -> DataFrame:
@@ -113,28 +125,36 @@ def mean_token_embedding(df: DataFrame, text_col: str, vectors: DataFrame, size:
     ``vectors`` (token, vec), each occurrence counted; zeros when none is found.
 
     Work is per distinct text (repeated texts are embedded once) and per
-    distinct (text, token) pair with its count; tokens are matched to vectors
-    by an equi-join and the weighted mean is one ``Summarizer`` aggregation
-    per text, so no row's tokens are compared with the whole vocabulary.
+    distinct (text, token) pair with its count; texts travel through the
+    shuffles as a 96-bit key, tokens are matched to vectors by an equi-join,
+    and the weighted mean is one ``Summarizer`` aggregation per text.
     """
-    texts = df.select(F.coalesce(col(text_col), F.lit("")).alias("_text")).distinct()
-    pairs = (texts.select("_text", F.explode(whitespace_tokens(F.col("_text"))).alias("token"))
-             .groupBy("_text", "token").count())
-    emb = (pairs.join(vectors, "token")
-           .groupBy("_text").agg(Summarizer.mean(F.col("vec"), F.col("count").cast("double")).alias("m"))
-           .select("_text", vector_to_array("m").alias("embedding")))
+    text = F.coalesce(col(text_col), F.lit(""))
+    pairs = (df.select(_text_key(text).alias("_k"), F.explode(whitespace_tokens(text)).alias("token"))
+             .groupBy("_k", "token").count())
+    # The weighted vector mean is CPU-bound; a fixed hash partitioning on the
+    # text key keeps it spread over the cluster (the aggregation reuses it).
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    emb = (pairs.join(vectors, "token").repartition(parts, "_k")
+           .groupBy("_k").agg(Summarizer.mean(F.col("vec"), F.col("count").cast("double")).alias("m"))
+           .select("_k", vector_to_array("m").alias("embedding")))
     zeros = F.array(*[F.lit(0.0)] * size)
-    return (df.withColumn("_text", F.coalesce(col(text_col), F.lit("")))
-            .join(emb, "_text", "left")
+    return (df.withColumn("_k", _text_key(text))
+            .join(emb, "_k", "left")
             .withColumn("embedding", F.coalesce(F.col("embedding"), zeros))
-            .drop("_text"))
+            .drop("_k"))
 
 
 def hash_embedding(df: DataFrame, text_col: str, size: int = 50, seed: int = 42) -> DataFrame:
     """Mean of one pseudo-random normal vector per token occurrence; needs no training."""
-    texts = df.select(F.coalesce(col(text_col), F.lit("")).alias("_text")).distinct()
-    tokens = texts.select(F.explode(whitespace_tokens(F.col("_text"))).alias("token")).distinct()
-    vectors = tokens.withColumn("vec", array_to_vector(token_vector(F.col("token"), size, seed)))
+    @pandas_udf("array<double>")
+    def vectors_of(tok: pd.Series) -> pd.Series:
+        return pd.Series(list(token_vectors(tok, size, seed)))
+
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    tokens = (df.select(F.explode(whitespace_tokens(col(text_col))).alias("token")).distinct()
+              .repartition(parts, "token"))
+    vectors = tokens.withColumn("vec", array_to_vector(vectors_of(F.col("token"))))
     return mean_token_embedding(df, text_col, vectors, size)
 
 

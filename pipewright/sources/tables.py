@@ -39,3 +39,15 @@ def load_dataset(spark: SparkSession, path: str, schema=None) -> DataFrame:
                            .alias(f"n{i}") for i, c in enumerate(cleaned.columns)]).first()
     return cleaned.select(*[(F.col(q(c)).try_cast("double") if checks[f"n{i}"] else F.col(q(c))).alias(c)
                             for i, c in enumerate(cleaned.columns)])
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Repartition only when the scan yields fewer partitions than the cluster can run.
+
+    CPU-heavy per-row work (tokenising long text, parsing files, per-document
+    UDFs) on a table stored as one small file would otherwise run in one
+    task.  Large inputs already split into many partitions are left alone, so
+    no shuffle is added at scale.
+    """
+    want = minimum or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

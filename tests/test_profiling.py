@@ -14,6 +14,7 @@ from tests.conftest import assert_same_rows
     (profiling.correlation_spearman, profiling.SPEARMAN_MATRIX_SQL),
     (profiling.column_stats, profiling.COLUMN_STATS_SQL),
     (profiling.profile_columns, profiling.PROFILE_SQL),
+    (profiling.dataset_summary, profiling.TABLE_SUMMARY_SQL),
 ])
 def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql):
     for d in (sf_dir, odd_dir):
@@ -97,3 +98,10 @@ def test_kendall_blocks_agree_with_single_block(spark):
     finally:
         rc.CELLS_PER_GROUP = old
     assert abs(blocked[("x", "y")] - _tau_b(x, y)) < 1e-9
+
+
+def test_infer_column_kinds(spark, odd_dir):
+    kinds = {r.column_name: r.kind for r in profiling.infer_column_kinds(spark, odd_dir).collect()}
+    assert kinds["price"] == "numerical" and kinds["listed_at"] == "datetime"
+    assert kinds["mainroad"] == "categorical" and kinds["description"] == "text"
+    assert "photo_embedding" not in kinds
