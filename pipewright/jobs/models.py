@@ -110,7 +110,7 @@ def logistic_regression(spark: SparkSession, data_dir: str, penalty: str | None
     """Binary logistic regression, unpenalised unless a penalty is named (then C applies)."""
     f = model_frame(spark, data_dir, "classification")
     if penalty is None:
-        est = LogisticRegression(maxIter=100, regParam=0.0, tol=1e-10, family="binomial")
+        est = LogisticRegression(maxIter=100, regParam=0.0, tol=1e-6, family="binomial")
     else:
         n = f.train.count()
         mix = {"l2": 0.0, "l1": 1.0, "elasticnet": 0.5}[penalty]

@@ -40,7 +40,7 @@ def fit_bundle(train: DataFrame, numeric: list[str], categorical: list[str], tar
             fitted = LeastSquares(numFeatures=len(names), method="ols").fit(cur)
             task, extra = "regression", {}
         else:
-            fitted = LogisticRegression(maxIter=100, regParam=0.0, tol=1e-10, family="binomial").fit(cur)
+            fitted = LogisticRegression(maxIter=100, regParam=0.0, tol=1e-6, family="binomial").fit(cur)
             classes = sorted(r[0] for r in cur.select("label").distinct().collect())
             task, extra = "classification", {"classes": classes}
     finally:

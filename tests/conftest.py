@@ -67,7 +67,7 @@ def _close(a, b, rel=1e-6, abs_=1e-6):
 
 
 def assert_same_rows(df, data_dir, sql, tables=("listings",), rel=1e-6, abs_=1e-6):
-    """The Spark result equals the DuckDB reference as a multiset, within float tolerance."""
+    """The Spark result equals the DuckDB statement of it as a multiset, within float tolerance."""
     cols, expected = duck_rows(data_dir, sql, tables)
     got_rows = df.collect()
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
