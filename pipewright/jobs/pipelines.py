@@ -22,7 +22,7 @@ from pipewright.operators.linear import LeastSquares
 from pipewright.operators.scale import MinMaxScaler
 from pipewright.plans.bundle import Bundle, fitted_parameters, load_bundle, save_bundle
 from pipewright.session import run_folder
-from pipewright.sources.tables import listings
+from pipewright.sources.tables import listings, spread
 from pipewright.streaming.predict import run_prediction_stream
 
 SEED = 42
@@ -34,7 +34,7 @@ def fit_bundle(train: DataFrame, numeric: list[str], categorical: list[str], tar
                model: str = "ols", standardize: bool = True) -> Bundle:
     """Fit mean fill, one-hot, standardisation and a model on ``train`` as one bundle."""
     prep, names = fit_array_features(train, numeric, categorical, standardize)
-    cur = prep.transform(train).select("features", F.col(target).cast("double").alias("label")).cache()
+    cur = spread(prep.transform(train).select("features", F.col(target).cast("double").alias("label"))).cache()
     try:
         if model == "ols":
             fitted = LeastSquares(numFeatures=len(names), method="ols").fit(cur)
