@@ -1,85 +1,30 @@
 """Feature preparation shared by the models: fill, one-hot, assemble.
 
-``prepare_features`` returns an unfitted ``Pipeline`` whose fitted form turns
-raw rows into a ``features`` vector with a known, named column order.  Every
-stage is a column expression, so the same fitted pipeline scores batches and
-streams.
+``fit_array_features`` fits a ``PipelineModel`` that turns raw rows into a
+``features`` vector with a known, named column order: mean fill, one-hot as
+one array column, and an optionally standardised assembly.  Every stage is a
+column expression, so the same fitted pipeline scores batches and streams.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipewright.functions.columns import category_text, col, map_literal
-from pipewright.operators.base import ColumnsEstimator, FittedModel, StatelessTransformer
-from pipewright.operators.encode import OneHotEncoder, OneHotEncoderModel, fit_categories
+from pipewright.operators.base import ColumnsEstimator, FittedModel
+from pipewright.operators.encode import fit_categories
 from pipewright.operators.impute import MeanImputer
-from pipewright.operators.scale import StandardScaler
 
 
 class HasOutputCol(Params):
     outputCol = Param(Params._dummy(), "outputCol", "output column", typeConverter=TypeConverters.toString)
 
 
-class ArrayAssembler(StatelessTransformer, HasOutputCol):
-    """Numeric columns -> one dense ML vector, in the given order."""
-
-    def __init__(self, inputCols=None, outputCol: str = "features"):
-        super().__init__(inputCols)
-        self._set(outputCol=outputCol)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        arr = F.array(*[col(c).cast("double") for c in self.getInputCols()])
-        return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(arr))
-
-
-class LazyAssembler(StatelessTransformer, HasOutputCol):
-    """Assembles the numeric columns plus whatever columns an earlier one-hot stage produced.
-
-    The one-hot output names are only known after fitting, so the assembler
-    reads them from the fitted pipeline through ``bind``.
-    """
-
-    names = Param(Params._dummy(), "names", "physical feature columns in order",
-                  typeConverter=TypeConverters.toListString)
-
-    def __init__(self, inputCols=None, outputCol: str = "features"):
-        super().__init__(inputCols)
-        self._set(outputCol=outputCol)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        cols = self.getOrDefault(self.names)
-        arr = F.array(*[col(c).cast("double") for c in cols])
-        return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(arr))
-
-
-def fit_features(train: DataFrame, numeric: list[str], categorical: list[str],
-                 standardize: bool = False) -> tuple[PipelineModel, list[str]]:
-    """Fit mean fill, one-hot (and optionally standardisation) on ``train``.
-
-    Returns the fitted pipeline, which adds ``features``, and the display
-    names of the feature columns: the numeric columns, then ``{col}_{category}``.
-    """
-    stages = [MeanImputer(numeric), OneHotEncoder(categorical)]
-    fitted = Pipeline(stages=stages).fit(train)
-    onehot: OneHotEncoderModel = fitted.stages[1]
-    physical = list(numeric) + onehot.output_columns()
-    display = list(numeric) + onehot.display_names()
-    stages_out = list(fitted.stages)
-    if standardize:
-        scaled = StandardScaler(physical).fit(fitted.transform(train))
-        stages_out.append(scaled)
-    assembler = LazyAssembler(physical)
-    assembler._set(names=physical)
-    stages_out.append(assembler)
-    return PipelineModel(stages_out), display
-
-
 def _hot_at(idx):
     def fn(i):
         return F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0))

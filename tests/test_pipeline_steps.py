@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from pipewright.plans.pipeline import fit_pipeline, stage_output
 

@@ -44,3 +44,14 @@ def test_drop_null_target_fails_when_nothing_left(spark):
         drop_null_target(df, "price")
     with pytest.raises(ValueError, match="columns are"):
         drop_null_target(df, "nope")
+
+
+def test_load_dataset_reads_csv_with_markers(spark, tmp_path):
+    from pipewright.sources.tables import load_dataset
+    # made-up file for the test: a quoted line break, a quoted comma and missing markers
+    path = tmp_path / "houses.csv"
+    path.write_text('price,area,note\n100,NA,"two\nlines"\nN/A,2.5,"a, b"\n300,#N/A,None\n', encoding="utf-8")
+    df = load_dataset(spark, str(path))
+    assert dict(df.dtypes) == {"price": "double", "area": "double", "note": "string"}
+    rows = sorted(df.collect(), key=lambda r: (r.price is None, r.price or 0))
+    assert [tuple(r) for r in rows] == [(100.0, None, "two\nlines"), (300.0, None, None), (None, 2.5, "a, b")]
