@@ -30,8 +30,9 @@ TRAIN_CUTOFF_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
 
 
 def is_train(listed_at: Column | None = None) -> Column:
+    """Listed before the cut-off; the literal is time-zone free like the column."""
     c = F.col("listed_at") if listed_at is None else listed_at
-    return c < F.lit(TRAIN_CUTOFF).cast("timestamp_ntz")
+    return c < F.lit(TRAIN_CUTOFF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def tag_time_split(df: DataFrame) -> DataFrame:

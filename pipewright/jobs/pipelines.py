@@ -221,3 +221,46 @@ def predict_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         run_prediction_stream(spark, source, loaded, f"{folder}/predictions", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/predictions")
+
+
+_PRICED_TRAIN = "price IS NOT NULL AND listed_at < TIMESTAMP '2026-01-01 00:00:00'"
+_ONEHOT_COUNT = ("(SELECT count(DISTINCT coalesce(airconditioning, 'nan')) FROM listings WHERE {t}) + "
+                 "(SELECT count(DISTINCT coalesce(furnishingstatus, 'nan')) FROM listings WHERE {t})"
+                 ).format(t=_PRICED_TRAIN)
+
+EXPORTED_PARAMS_SQL = """
+WITH r AS (SELECT * FROM listings WHERE price IS NOT NULL),
+codes AS (
+  SELECT 'mainroad' AS c, v, row_number() OVER (ORDER BY v) - 1 AS code
+    FROM (SELECT DISTINCT mainroad AS v FROM r WHERE mainroad IS NOT NULL)
+  UNION ALL
+  SELECT 'furnishingstatus', v, row_number() OVER (ORDER BY v) - 1
+    FROM (SELECT DISTINCT furnishingstatus AS v FROM r WHERE furnishingstatus IS NOT NULL))
+SELECT 'label' AS stage, c AS column_name, v AS key, CAST(code AS DOUBLE) AS value,
+       CAST(CASE c WHEN 'mainroad' THEN 3 ELSE 4 END AS INTEGER) AS position FROM codes
+UNION ALL SELECT 'minmax', 'area', 'data_min', min(area)::DOUBLE, 0 FROM r
+UNION ALL SELECT 'minmax', 'area', 'data_max', max(area)::DOUBLE, 0 FROM r
+UNION ALL SELECT 'minmax', 'bedrooms', 'data_min', min(bedrooms)::DOUBLE, 1 FROM r
+UNION ALL SELECT 'minmax', 'bedrooms', 'data_max', max(bedrooms)::DOUBLE, 1 FROM r
+UNION ALL SELECT 'minmax', 'price', 'data_min', min(price)::DOUBLE, 2 FROM r
+UNION ALL SELECT 'minmax', 'price', 'data_max', max(price)::DOUBLE, 2 FROM r
+"""
+
+STEP_CHAIN_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM listings WHERE {_PRICED_TRAIN}),
+k AS (SELECT {_ONEHOT_COUNT} AS k)
+SELECT 1 AS stage_no, 'impute_mean' AS stage_name, 5 AS n_features, n AS n_fit_rows FROM n
+UNION ALL SELECT 2, 'encode_onehot', CAST(5 + k AS INTEGER), n FROM n, k
+UNION ALL SELECT 3, 'scale_standard', CAST(5 + k AS INTEGER), n FROM n, k
+UNION ALL SELECT 4, 'linear_regression', CAST(5 + k AS INTEGER), n FROM n, k
+"""
+
+STAGE_TWO_SQL = f"""
+WITH m AS (SELECT avg(area::DOUBLE) AS a FROM listings WHERE {_PRICED_TRAIN}),
+cats AS (SELECT DISTINCT coalesce(furnishingstatus, 'nan') AS v FROM listings WHERE {_PRICED_TRAIN})
+SELECT l.listing_id, l.listed_at, l.ingested_at, coalesce(l.area::DOUBLE, m.a) AS area,
+       CASE WHEN c.v IS NOT NULL THEN 'furnishingstatus_' || c.v END AS furnishingstatus_hot,
+       CAST(5 + ({_ONEHOT_COUNT}) AS INTEGER) AS n_feature_columns
+FROM listings l CROSS JOIN m LEFT JOIN cats c ON c.v = coalesce(l.furnishingstatus, 'nan')
+WHERE l.price IS NOT NULL
+"""
