@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pipewright.functions.columns import finite_double
 from pipewright.functions.prefix import running_totals
+from pipewright.session import ship_library
 
 CELLS_PER_GROUP = 200_000
 
@@ -158,6 +159,7 @@ def _fenwick_sweep(keys: np.ndarray, pos: np.ndarray, w: np.ndarray, size: int):
 def correlation_kendall(df: DataFrame, names: list[str]) -> DataFrame:
     """Kendall tau-b matrix; undefined cells (zero denominator) are 0.0."""
     spark = df.sparkSession
+    ship_library(spark)
     cells, pairs = pair_cells(df, names)
     cells = cells.checkpoint()
     per_pair = {r["p"]: r for r in cells.groupBy("p").agg(F.sum("w").alias("n"), F.count("*").alias("m")).collect()}

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from pipewright.functions.columns import col
+from pipewright.session import ship_library
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -147,6 +148,7 @@ def mean_token_embedding(df: DataFrame, text_col: str, vectors: DataFrame, size:
 
 def hash_embedding(df: DataFrame, text_col: str, size: int = 50, seed: int = 42) -> DataFrame:
     """Mean of one pseudo-random normal vector per token occurrence; needs no training."""
+    ship_library(df.sparkSession)
     @pandas_udf("array<double>")
     def vectors_of(tok: pd.Series) -> pd.Series:
         return pd.Series(list(token_vectors(tok, size, seed)))

@@ -69,3 +69,30 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers, once per application.
+
+    Vectorised UDFs refer to helpers of this package; shipping it with
+    ``addPyFile`` means workers never depend on how the driver was started.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    import pipewright
+    root = os.path.dirname(os.path.abspath(pipewright.__file__))
+    path = os.path.join(tempfile.mkdtemp(prefix="pipewright-lib-"), "pipewright.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)

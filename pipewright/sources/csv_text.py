@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from pipewright.functions.columns import MISSING_MARKERS
+from pipewright.session import ship_library
 
 PARSED = T.StructType([
     T.StructField("header", T.ArrayType(T.StringType())),
@@ -59,6 +60,7 @@ def missing_to_null(c: Column) -> Column:
 
 def parse_uploads(uploads: DataFrame, key: str = "upload_id") -> DataFrame:
     """One row per distinct file: key columns plus ``header``, ``records``, ``bad_record``."""
+    ship_library(uploads.sparkSession)
     return (uploads.dropDuplicates([key])
             .withColumn("_p", parse_csv(F.col("content")))
             .select("*", "_p.header", "_p.records", "_p.bad_record").drop("_p"))

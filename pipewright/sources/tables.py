@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipewright.session import ship_library
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ship_library(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
