@@ -301,12 +301,24 @@ def elastic_net_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _regressed(model.transform(f.test))
 
 
+def importance_table(spark: SparkSession, model, names: list[str]) -> DataFrame:
+    """Features ranked by importance: a tree model's normalised impurity decrease, otherwise
+    the absolute coefficient (the first class's row for a multiclass linear model)."""
+    if hasattr(model, "featureImportances"):
+        values = list(model.featureImportances.toArray())
+    elif hasattr(model, "coefficientMatrix"):
+        values = [abs(v) for v in model.coefficientMatrix.toArray()[0]]
+    else:
+        values = [abs(v) for v in model.coefficients()]
+    imp = sorted(zip(names, values), key=lambda t: (-t[1], t[0]))
+    return spark.createDataFrame([(n, float(v), i + 1) for i, (n, v) in enumerate(imp)],
+                                 "feature string, importance double, rank int")
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares price model's features ranked by absolute coefficient."""
     f, model = _least_squares(spark, data_dir, "ols")
-    imp = sorted(((n, abs(w)) for n, w in zip(f.names, model.coefficients())), key=lambda t: (-t[1], t[0]))
-    return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(imp)],
-                                 "feature string, importance double, rank int")
+    return importance_table(spark, model, f.names)
 
 
 def decision_tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:

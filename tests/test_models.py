@@ -116,3 +116,12 @@ def test_model_jobs_shapes_and_repeatability(spark, odd_dir):
     assert grid == [(10, 3), (10, None)]
     with pytest.raises(ValueError):
         models.parse_grid("{not json")
+
+
+def test_importance_of_tree_models(spark, odd_dir):
+    from pyspark.ml.regression import DecisionTreeRegressor
+    f = models.model_frame(spark, odd_dir, "regression")
+    tree = DecisionTreeRegressor(maxDepth=3).fit(f.train)
+    rows = models.importance_table(spark, tree, f.names).collect()
+    assert len(rows) == f.d and abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+    assert [r.rank for r in rows] == list(range(1, f.d + 1))
