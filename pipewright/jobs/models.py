@@ -439,3 +439,52 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five distinct candidates drawn from the default grid with seed 42, then as grid_search."""
     picks = random.Random(SEED).sample(range(len(DEFAULT_FOREST_GRID)), 5)
     return _tune(spark, data_dir, [DEFAULT_FOREST_GRID[i] for i in sorted(picks)], "random_search")
+
+
+def _nb_features_sql(numeric: list[str]) -> str:
+    """Long-format (rid, c, f, x) features of training and test rows, as the models see them."""
+    cut = "TIMESTAMP '2026-01-01 00:00:00'"
+    means = ", ".join(f"avg({c}::DOUBLE) AS m_{c}" for c in numeric)
+
+    def long(table: str) -> str:
+        parts = [f"SELECT rid, sold_90d AS c, '{c}' AS f, coalesce({c}::DOUBLE, m_{c}) AS x FROM {table}, means"
+                 for c in numeric]
+        for col_, cat in (("airconditioning", "ac"), ("furnishingstatus", "fs")):
+            parts.append(f"SELECT rid, sold_90d, '{col_}_' || {cat}.v, "
+                         f"CASE WHEN coalesce({col_}, 'nan') = {cat}.v THEN 1.0 ELSE 0.0 END FROM {table}, {cat}")
+        return " UNION ALL ".join(parts)
+
+    return f"""
+base AS (SELECT *, row_number() OVER () AS rid FROM listings WHERE sold_90d IS NOT NULL),
+tr AS (SELECT * FROM base WHERE listed_at < {cut}),
+te AS (SELECT * FROM base WHERE listed_at >= {cut}),
+means AS (SELECT {means} FROM tr),
+ac AS (SELECT DISTINCT coalesce(airconditioning, 'nan') AS v FROM tr),
+fs AS (SELECT DISTINCT coalesce(furnishingstatus, 'nan') AS v FROM tr),
+long_tr AS ({long('tr')}),
+long_te AS ({long('te')}),
+cls AS (SELECT sold_90d AS c, ln(count(*)::DOUBLE / (SELECT count(*) FROM tr)) AS lp FROM tr GROUP BY 1)"""
+
+
+_NB_PICK = """
+SELECT te.listing_id, te.listed_at, te.ingested_at, te.sold_90d AS actual, CAST(j.c AS INTEGER) AS prediction
+FROM (SELECT rid, c, row_number() OVER (PARTITION BY rid ORDER BY score DESC, c) AS r FROM jll) j
+JOIN te USING (rid) WHERE j.r = 1
+"""
+
+GAUSSIAN_NB_SQL = "WITH " + _nb_features_sql(CLASSIFIER_NUMERIC) + """,
+stats AS (SELECT c, f, avg(x) AS mu, var_pop(x) AS v FROM long_tr GROUP BY c, f),
+eps AS (SELECT 1e-9 * max(v) AS e FROM (SELECT f, var_pop(x) AS v FROM long_tr GROUP BY f)),
+jll AS (SELECT t.rid, s.c, max(cls.lp) + sum(-0.5 * ln(2 * pi() * (s.v + eps.e))
+                                            - (t.x - s.mu) * (t.x - s.mu) / (2 * (s.v + eps.e))) AS score
+        FROM long_te t JOIN stats s ON s.f = t.f JOIN cls ON cls.c = s.c CROSS JOIN eps
+        GROUP BY t.rid, s.c)
+""" + _NB_PICK
+
+MULTINOMIAL_NB_SQL = "WITH " + _nb_features_sql(MULTINOMIAL_NUMERIC) + """,
+sums AS (SELECT c, f, sum(x) AS s FROM long_tr GROUP BY c, f),
+tot AS (SELECT c, sum(s) AS t, count(*) AS nf FROM sums GROUP BY c),
+lp AS (SELECT sums.c, f, ln((s + 1.0) / (t + nf)) AS lp FROM sums JOIN tot USING (c)),
+jll AS (SELECT t.rid, lp.c, max(cls.lp) + sum(t.x * lp.lp) AS score
+        FROM long_te t JOIN lp ON lp.f = t.f JOIN cls ON cls.c = lp.c GROUP BY t.rid, lp.c)
+""" + _NB_PICK

@@ -125,3 +125,13 @@ def test_importance_of_tree_models(spark, odd_dir):
     rows = models.importance_table(spark, tree, f.names).collect()
     assert len(rows) == f.d and abs(sum(r.importance for r in rows) - 1.0) < 1e-9
     assert [r.rank for r in rows] == list(range(1, f.d + 1))
+
+
+@pytest.mark.parametrize("job, sql", [
+    (models.gaussian_nb, models.GAUSSIAN_NB_SQL),
+    (models.multinomial_nb, models.MULTINOMIAL_NB_SQL),
+])
+def test_naive_bayes_match_reference_sql(spark, sf_dir, odd_dir, job, sql):
+    from tests.conftest import assert_same_rows
+    for d in (sf_dir, odd_dir):
+        assert_same_rows(job(spark, d), d, sql)
