@@ -6,7 +6,7 @@ top-k (``TakeOrderedAndProject``) over the sort keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +125,21 @@ def select_features(df: DataFrame, kinds: list[str] | None = None, contains: str
     return out
 
 
+def _numbered_top(df: DataFrame, order_by: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order with their 1-based ``_pos``.
+
+    The top-k itself is Spark's bounded ``TakeOrderedAndProject``; the at most
+    ``n`` rows are then numbered by sorting them inside one aggregate, so no
+    window spans a whole partition.
+    """
+    top = df.orderBy(*[col(k).asc() for k in order_by]).limit(n)
+    packed = top.agg(F.sort_array(F.collect_list(F.struct(
+        *[col(k).alias(f"_k{i}") for i, k in enumerate(order_by)],
+        F.struct(*[col(c) for c in df.columns]).alias("_row")))).alias("_rows"))
+    return (packed.select(F.posexplode("_rows").alias("_p", "_r"))
+            .select((F.col("_p") + 1).alias("_pos"), "_r._row.*"))
+
+
 def preview_page(df: DataFrame, order_by: list[str], page: int = 1, page_size: int = 50,
                  max_chars: int | None = None) -> DataFrame:
     """One 1-based page of rows in ``order_by`` order with ``row_no`` and ``total_rows``.
@@ -134,10 +149,9 @@ def preview_page(df: DataFrame, order_by: list[str], page: int = 1, page_size: i
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size must be at least 1")
-    keys = [col(k).asc() for k in order_by]
-    top = df.orderBy(*keys).limit(page * page_size)
-    ranked = top.withColumn("row_no", F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
-    out = ranked.where(F.col("row_no") > (page - 1) * page_size)
+    numbered = _numbered_top(df, order_by, page * page_size)
+    out = (numbered.where(F.col("_pos") > (page - 1) * page_size)
+           .withColumn("row_no", F.col("_pos").cast("bigint")).drop("_pos"))
     if max_chars is not None:
         out = out.withColumns({f.name: F.substring(col(f.name), 1, max_chars)
                                for f in df.schema.fields if isinstance(f.dataType, T.StringType)})
@@ -146,8 +160,7 @@ def preview_page(df: DataFrame, order_by: list[str], page: int = 1, page_size: i
 
 def chart_series(df: DataFrame, x: str, y: str, order_by: list[str], limit: int = 150) -> DataFrame:
     """Scatter points: the first ``limit`` rows in a stable order, x as number, bad y as 0."""
-    keys = [col(k).asc() for k in order_by]
-    top = df.orderBy(*keys).limit(limit)
-    return top.select(F.row_number().over(Window.orderBy(*keys)).alias("point"),
-                      col(x).try_cast("double").alias("x"),
-                      F.coalesce(col(y).try_cast("double"), F.lit(0.0)).alias("y"))
+    numbered = _numbered_top(df.select(*dict.fromkeys([*order_by, x, y])), order_by, limit)
+    return numbered.select(F.col("_pos").cast("int").alias("point"),
+                           col(x).try_cast("double").alias("x"),
+                           F.coalesce(col(y).try_cast("double"), F.lit(0.0)).alias("y"))
