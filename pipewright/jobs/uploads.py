@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewright.functions.columns import DECIMAL_NUMBER_PATTERN
@@ -93,10 +93,8 @@ def register_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = _column_facts(parsed).join(ok, "upload_id")
     out = facts.select("upload_id", "dataset_id", "column_no", "column_name", "n_records", "n_columns",
                        "null_count", _registered_kind().alias("kind"), "received_at").cache()
-    latest = (out.select("dataset_id", "upload_id", "received_at").distinct()
-              .withColumn("_r", F.row_number().over(Window.partitionBy("dataset_id")
-                                                    .orderBy(F.desc("received_at"), F.desc("upload_id"))))
-              .where("_r = 1").drop("_r"))
+    latest = (out.groupBy("dataset_id")
+              .agg(F.max_by("upload_id", F.struct("received_at", "upload_id")).alias("upload_id")))
     registry = (out.join(latest.select("upload_id"), "upload_id")
                 .groupBy("dataset_id", "upload_id", "n_records", "n_columns")
                 .agg(F.array_sort(F.collect_list(F.struct("column_no", "column_name", "kind"))).alias("columns")))
