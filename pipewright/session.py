@@ -66,7 +66,7 @@ def output_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; never shared between runs."""
     path = f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
+    if ":/" not in path:
         os.makedirs(path, exist_ok=True)
     return path
 
