@@ -9,6 +9,13 @@ _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def powers_of(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n, modulo 2**64."""
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Which bytes belong to words, a random number per byte (A-Z as a-z), and powers of a base with their inverses."""
     word = np.zeros(256, bool)
@@ -20,10 +27,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     values[~word] = 0
     base = 0xD1342543DE82EF95
     inverse = pow(base, -1, 1 << 64)
-    with np.errstate(over="ignore"):
-        powers = np.cumprod(np.concatenate([[1], np.full(_BLOCK, base, np.uint64)]).astype(np.uint64))
-        inverses = np.cumprod(np.concatenate([[1], np.full(_BLOCK, inverse, np.uint64)]).astype(np.uint64))
-    return word, values, powers, inverses
+    return word, values, powers_of(base, _BLOCK), powers_of(inverse, _BLOCK)
 
 
 _CACHE: list = []
@@ -75,3 +79,11 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
             total += words[k:len(words) - size + 1 + k] * step
             step *= _STEP
     return mix(total + np.uint64(size))
+
+
+def run_hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of the words ``first[i]`` to ``last[i] - 1`` for every i; equal runs of words have equal hashes."""
+    step = int(_STEP)
+    inverse = pow(step, -1, 1 << 64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers_of(step, len(words))[:-1])])
+    return mix((sums[last] - sums[first]) * powers_of(inverse, len(words))[first] + (last - first).astype(np.uint64))
