@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.llm import decontaminate, language, secret_scan, shards, token_counts
+from pipewright.llm import (decontaminate, language, packing, secret_scan, sentence_spans, shards, shingle_join, text_score, token_counts,
+                            vector_links)
 from pipewright.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -60,3 +61,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held = fold("doc_id", 3) == 1
     model = language.fit_language_model(documents.where(~held))
     return language.predict_language(documents.drop("lang"), model).select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of the tokenized documents with their places in sequences of 2048 tokens."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return packing.pack_documents(documents, tokenizer_path(), keep_ids=False).drop("ids")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with the number of others at a cosine of 0.9 or more and the group that such links form."""
+    return vector_links.link_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 0.9).select(
+        "vec_id", "n_links", "component_id", "kept")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with their language-model scores; a seventh of them is never learned from."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held = fold("doc_id", 7) == 2
+    model = text_score.fit_text_model(documents.where(~held))
+    return text_score.score_texts(documents, model).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier document holds too."""
+    return sentence_spans.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_sentences", "n_removed", "seen_in", "text")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the group of near copies each belongs to and the number of its direct links."""
+    return shingle_join.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "component_id", "n_links", "kept")
