@@ -220,7 +220,8 @@ def near_duplicates(documents: DataFrame, row_id: str = "doc_id", text: str = "t
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), size)], pa.binary())
             yield pa.record_batch({**{c: batch.column(c) for c in (ROW, "family", "copies")}, "shingles": sets})
 
-    r = relatives.alias("r")
+    # The hint keeps one plan at every size: the few texts with relatives are found by a join on their keys.
+    r = relatives.hint("merge").alias("r")
     whole = (rows.alias("d").join(r, (F.col("d.k1") == F.col("r.k1")) & (F.col("d.k2") == F.col("r.k2")) & F.col("d.id").eqNullSafe(F.col("r.id")))
              .select(ROW, "family", "copies", "text").mapInArrow(shingle, f"{ROW} long, family long, copies long, shingles binary"))
     whole = written(whole, "shingles")
