@@ -10,17 +10,17 @@ to the next round.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipewright.llm.common import ROW, numbered, written
-from pipewright.llm.token_counts import WordEncoder, load_tokenizer, tokenizer_file, words_of
+from pipewright.llm.token_counts import WordEncoder, load_tokenizer, load_word_encoder, tokenizer_file, words_of
 from pipewright.session import ship_library
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>"
@@ -38,11 +38,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, text: str = "text",
     spark = documents.sparkSession
     ship_library(spark)
     shared = spark.sparkContext.broadcast(tokenizer_file(tokenizer_path))
-    as_bytes = lambda ids: np.asarray(ids, "<u4").tobytes()
+    as_bytes = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
 
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode, specials = load_tokenizer(shared.value)
-        cache = WordEncoder(lambda word: as_bytes(encode(word)), {})
+        encode_word = load_word_encoder(shared.value)
+        cache = WordEncoder(lambda word: as_bytes(encode_word(word)), {})
         look_up, end = cache.__getitem__, as_bytes([end_id])
 
         def pieces(value) -> list[dict]:

@@ -6,6 +6,7 @@ other words are encoded once and kept in the worker's own bounded cache.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -17,6 +18,12 @@ from pipewright.session import ship_library
 
 # White space beside a space: there a cut before the space could part a token.
 _LOOSE_SPACE = re.compile(r"\s \s|\s \Z|\A \s")
+# A quick look for a space before other white space spares most texts the search for the pattern.
+_SPACE_FIRST = [" " + c for c in map(chr, range(0x3001)) if c.isspace()]
+_ASCII_SPACE_FIRST = [pair for pair in _SPACE_FIRST if pair.isascii()]
+
+# How byte-level BPE of this family splits text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class WordEncoder(dict):
@@ -42,7 +49,8 @@ class WordEncoder(dict):
 
 def words_of(text: str, specials: tuple[str, ...]) -> tuple[str, list[str]] | None:
     """The text's first word and the others, or None where the text has to be encoded whole."""
-    if _LOOSE_SPACE.search(text) or any(s in text for s in specials):
+    suspect = text.endswith(" ") or any(pair in text for pair in (_ASCII_SPACE_FIRST if text.isascii() else _SPACE_FIRST))
+    if suspect and _LOOSE_SPACE.search(text) or any(s in text for s in specials):
         return None
     first, *rest = text.split(" ")
     return first, rest
@@ -68,6 +76,32 @@ def load_tokenizer(file: tuple[str, bytes]):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids, specials if by_words else None
 
 
+def load_word_encoder(file: tuple[str, bytes]):
+    """``encode(text) -> ids`` for words without special strings, several times as fast where the merges allow it.
+
+    Ids of a byte-level BPE that follow the order of its merges are ranks, which tiktoken takes.
+    """
+    encode = load_tokenizer(file)[0]
+    if file[0].endswith(".model"):
+        return encode
+    content = json.loads(file[1])
+    model, splitter = content["model"], content.get("pre_tokenizer") or {}
+    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or not splitter.get("use_regex", True):
+        return encode
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+    ids = [model["vocab"]["".join(pair)] for pair in pairs]
+    # Byte-level vocabularies write each byte as one printable character: itself, or one from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {**{chr(b): b for b in printable}, **{chr(256 + i): b for i, b in enumerate(others)}}
+    special = {t["content"] for t in content.get("added_tokens", [])}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    if ids != sorted(ids) or len(ranks) != len(ids) + 256 or max(ranks[bytes([b])] for b in range(256)) > min(ids, default=256):
+        return encode
+    import tiktoken
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def tokenizer_file(path: str) -> tuple[str, bytes]:
     """Name and content of a tokenizer file on the driver, small enough to broadcast."""
     with open(path, "rb") as f:
@@ -106,7 +140,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text",
     def lengths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         file, known = shared.value
         encode, specials = load_tokenizer(file)
-        cache = WordEncoder(lambda word: len(encode(word)), known)
+        encode_word = load_word_encoder(file)
+        cache = WordEncoder(lambda word: len(encode_word(word)), known)
         look_up = cache.__getitem__
 
         def count(value) -> int:
