@@ -21,7 +21,7 @@ from pipewright.sources.tables import read_table, spread
 log = logging.getLogger(__name__)
 
 UPLOAD_KEYS = ["upload_id", "dataset_id", "received_at"]
-BOOLEAN_TEXT = ["True", "False", "TRUE", "FALSE", "true", "false"]
+BOOLEAN_TEXT = ["True", "False"]
 # The date shapes a column may share, with the matching parse pattern.
 DATE_FORMATS = [
     (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),

@@ -213,9 +213,9 @@ def correlation_kendall(df: DataFrame, names: list[str]) -> DataFrame:
     for r in s2:
         s[r["p"]] = s.get(r["p"], 0.0) + r["s"]
     ties_x = {r["p"]: r["t"] for r in cells.groupBy("p", "x").agg(F.sum("w").alias("c"))
-              .groupBy("p").agg(F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("t")).collect()}
+              .groupBy("p").agg(F.sum(F.col("c").cast("double") * (F.col("c") - 1) / 2).alias("t")).collect()}
     ties_y = {r["p"]: r["t"] for r in cells.groupBy("p", "y").agg(F.sum("w").alias("c"))
-              .groupBy("p").agg(F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("t")).collect()}
+              .groupBy("p").agg(F.sum(F.col("c").cast("double") * (F.col("c") - 1) / 2).alias("t")).collect()}
     values = {}
     for p, r in per_pair.items():
         n = r["n"]

@@ -149,15 +149,17 @@ def mean_token_embedding(df: DataFrame, text_col: str, vectors: DataFrame, size:
 def hash_embedding(df: DataFrame, text_col: str, size: int = 50, seed: int = 42) -> DataFrame:
     """Mean of one pseudo-random normal vector per token occurrence; needs no training."""
     ship_library(df.sparkSession)
-    @pandas_udf("array<double>")
-    def vectors_of(tok: pd.Series) -> pd.Series:
-        return pd.Series(list(token_vectors(tok, size, seed)))
 
-    parts = df.sparkSession.sparkContext.defaultParallelism
-    tokens = (df.select(F.explode(whitespace_tokens(col(text_col))).alias("token")).distinct()
-              .repartition(parts, "token"))
-    vectors = tokens.withColumn("vec", array_to_vector(vectors_of(F.col("token"))))
-    return mean_token_embedding(df, text_col, vectors, size)
+    @pandas_udf("array<double>")
+    def embed(texts: pd.Series) -> pd.Series:
+        out = []
+        for tokens in texts:
+            # Sorted tokens: equal token multisets are summed in one order.
+            distinct, counts = np.unique([] if tokens is None else list(tokens), return_counts=True)
+            out.append(counts @ token_vectors(distinct, size, seed) / counts.sum() if len(distinct) else np.zeros(size))
+        return pd.Series(out)
+
+    return df.withColumn("embedding", embed(whitespace_tokens(col(text_col))))
 
 
 def fit_word2vec(df: DataFrame, text_col: str, size: int = 50, window: int = 5, min_count: int = 1,

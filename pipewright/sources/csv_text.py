@@ -38,6 +38,7 @@ def parse_csv_text(text: str | None) -> tuple[list[str], list[list[str]], int |
         return [], [], None
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))  # a field may be as long as the file
     rows = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
                                   doublequote=True) if r]
     if not rows:

@@ -105,3 +105,9 @@ def test_infer_column_kinds(spark, odd_dir):
     assert kinds["price"] == "numerical" and kinds["listed_at"] == "datetime"
     assert kinds["mainroad"] == "categorical" and kinds["description"] == "text"
     assert "photo_embedding" not in kinds
+
+
+def test_text_column_of_years_is_numerical(spark):
+    from pipewright.operators.profile import infer_column_kinds
+    df = spark.createDataFrame([("1987", "2024-01-02"), ("2001", "2024-01-03"), (None, None)], "built string, seen string")
+    assert {r.column_name: r.kind for r in infer_column_kinds(df).collect()} == {"built": "numerical", "seen": "datetime"}

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from pipewright.jobs import text as tj
@@ -43,3 +44,11 @@ def test_word2vec_single_known_word(spark):
     vecs = {r.word: list(r.vector) for r in model.getVectors().collect()}
     rows = {r.k: r.embedding for r in text.word2vec_embedding(df, model, "t", 8).collect()}
     assert rows[2] == pytest.approx(vecs["bb"], rel=1e-5) and rows[3] == [0.0] * 8
+
+
+def test_hash_embedding_ignores_token_order(spark):
+    from pipewright.operators import text
+    rng = np.random.default_rng(8)
+    tokens = [f"t{i % 17}" for i in range(60)]
+    df = spark.createDataFrame([(" ".join(rng.permutation(tokens)),) for _ in range(12)], "t string")
+    assert len({tuple(r.embedding) for r in text.hash_embedding(df, "t", 8, 42).collect()}) == 1

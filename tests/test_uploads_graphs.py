@@ -76,3 +76,8 @@ def test_validate_saved_graphs_job(spark, odd_dir):
     assert len(rows) == out.select("graph_id", "version").distinct().count()
     assert any(r.valid for r in rows) and any(not r.valid for r in rows)
     assert all((r.reason is None) == r.valid for r in rows)
+
+
+def test_very_long_field_is_parsed():
+    from pipewright.sources.csv_text import parse_csv_text
+    assert parse_csv_text("a,b\n1," + "x" * 200_000) == (["a", "b"], [["1", "x" * 200_000]], None)
