@@ -34,7 +34,7 @@ from pipewright.operators.kernel import EpsilonSVR, fit_svc
 from pipewright.operators.linear import LeastSquares
 from pipewright.operators.online import MixingClassifier
 from pipewright.session import run_folder
-from pipewright.sources.tables import listings, spread
+from pipewright.sources.tables import listings, place_by_content
 
 CLASSIFIER_NUMERIC = ["price", "area", "bedrooms", "bathrooms", "stories", "parking"]
 REGRESSOR_NUMERIC = HOUSE_COUNTS
@@ -87,8 +87,13 @@ def _regressed(pred: DataFrame) -> DataFrame:
     return pred.select(*ROW_KEYS, "actual", F.col("prediction").cast("double").alias("prediction"))
 
 
+def placed(train: DataFrame) -> DataFrame:
+    """Training rows in the same partitions and order on any cluster, so that fits repeat."""
+    return place_by_content(train, *ROW_KEYS, "label", vector_to_array(F.col("features")))
+
+
 def _fit(frame: ModelFrame, estimator):
-    train = spread(frame.train).cache()
+    train = placed(frame.train).cache()
     try:
         return estimator.fit(train)
     finally:
@@ -187,7 +192,7 @@ def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def svc_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soft-margin SVC (C = 1) with an RBF kernel through 500 random Fourier features."""
     f = model_frame(spark, data_dir, "classification")
-    train = spread(f.train).cache()
+    train = placed(f.train).cache()
     try:
         fmap, svc = fit_svc(train, "features", "label", f.d, C=1.0, dim=500, seed=SEED)
     finally:
@@ -244,7 +249,7 @@ def dense_nn_classifier(spark: SparkSession, data_dir: str, units: int = 128, ep
     train_all = f.train
     tagged, _ = split.holdout_split(train_all.select(*ROW_KEYS, "actual", "label", "features"), 0.2, SEED,
                                     split_col="_part")
-    tagged = spread(tagged).cache()
+    tagged = placed(tagged).cache()
     try:
         fit_rows = tagged.where(F.col("_part") == "train")
         val_rows = tagged.where(F.col("_part") == "test")
@@ -350,7 +355,7 @@ def _gbt_regressor(spark, data_dir, depth, rate, bins=32, min_leaf=1):
     f = model_frame(spark, data_dir, "regression")
     mean = f.train.agg(F.avg("label")).collect()[0][0]
     centred = f.train.withColumn("label", F.col("label") - F.lit(mean))
-    centred = spread(centred).cache()
+    centred = placed(centred).cache()
     model = GBTRegressor(maxIter=100, maxDepth=depth, stepSize=rate, maxBins=bins,
                          minInstancesPerNode=min_leaf, seed=SEED).fit(centred)
     centred.unpersist()
@@ -387,7 +392,7 @@ DEFAULT_FOREST_GRID = [(n, d) for n in (10, 50) for d in (3, 5, None)]
 
 def _tune(spark: SparkSession, data_dir: str, candidates: list[tuple[int, int | None]], job: str) -> DataFrame:
     f = model_frame(spark, data_dir, "classification")
-    folded = spread(split.assign_folds(f.train, 5, stratify="label", seed=SEED)).cache()
+    folded = placed(split.assign_folds(f.train, 5, stratify="label", seed=SEED)).cache()
     try:
         rf = RandomForestClassifier(featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED, **DEEP_TREE)
         grid = [{rf.numTrees: n, rf.maxDepth: d if d is not None else MAX_TREE_DEPTH} for n, d in candidates]

@@ -56,10 +56,10 @@ def load_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _column_facts(parsed: DataFrame) -> DataFrame:
     """Per accepted file and header column: counts and the facts kind inference needs."""
-    c = csv_text.cells(parsed, ["upload_id", "dataset_id", "received_at"])
+    c = csv_text.cells(parsed, ["upload_id", "dataset_id", "received_at"], keep_empty=True)
     v = F.col("value")
-    facts = [F.count("*").alias("n_cells"), F.count(v).alias("n_values"),
-             F.count_if(v.isNull()).alias("null_count"),
+    facts = [F.count(v).alias("n_values"),
+             F.count_if(v.isNull() & F.col("record_no").isNotNull()).alias("null_count"),
              F.count_distinct(v).alias("n_distinct"),
              F.avg(F.length(v)).alias("mean_len"),
              F.count_if(v.isin(BOOLEAN_TEXT)).alias("n_bool"),
@@ -111,11 +111,11 @@ def _r4(c: F.Column) -> F.Column:
 def profile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted upload and column: null count, kind and kind-specific statistics."""
     parsed = parsed_uploads(spark, data_dir)
-    c = csv_text.cells(parsed, ["upload_id"])
+    c = csv_text.cells(parsed, ["upload_id"], keep_empty=True)
     v = F.col("value")
     num = F.when(v.rlike(DECIMAL_NUMBER_PATTERN), v.try_cast("double"))
     stats = c.groupBy("upload_id", "column_no", "column_name").agg(
-        F.count(v).alias("n_values"), F.count_if(v.isNull()).alias("null_count"),
+        F.count(v).alias("n_values"), F.count_if(v.isNull() & F.col("record_no").isNotNull()).alias("null_count"),
         F.count(num).alias("n_num"), F.avg(F.length(v)).alias("mean_len"),
         F.avg(num).alias("mean"), F.median(num).alias("median"), F.min(num).alias("min"),
         F.max(num).alias("max"), F.count_distinct(v).alias("unique_count"))

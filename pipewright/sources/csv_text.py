@@ -67,12 +67,18 @@ def parse_uploads(uploads: DataFrame, key: str = "upload_id") -> DataFrame:
             .select("*", "_p.header", "_p.records", "_p.bad_record").drop("_p"))
 
 
-def cells(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., record_no, column_no, column_name, value) for accepted files; markers -> null."""
+def cells(parsed: DataFrame, keys: list[str], keep_empty: bool = False) -> DataFrame:
+    """(keys..., record_no, column_no, column_name, value) for accepted files; markers -> null.
+
+    With ``keep_empty`` a file with a header and no records gives one row per
+    column, without a record number or a value.
+    """
     ok = parsed.where(F.col("bad_record").isNull())
-    recs = ok.select(*keys, "header", F.posexplode("records").alias("_r", "_rec"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    recs = ok.select(*keys, "header", explode("records").alias("_r", "_rec"))
+    no_values = F.transform("header", lambda _: F.lit(None).cast("string"))
     return (recs.select(*keys, "header", (F.col("_r") + 1).cast("bigint").alias("record_no"),
-                        F.posexplode("_rec").alias("_c", "_v"))
+                        F.posexplode(F.coalesce("_rec", no_values)).alias("_c", "_v"))
             .select(*keys, "record_no", (F.col("_c") + 1).cast("int").alias("column_no"),
                     F.element_at("header", F.col("_c") + 1).alias("column_name"),
                     missing_to_null(F.col("_v")).alias("value")))

@@ -44,6 +44,16 @@ def load_dataset(spark: SparkSession, path: str, schema=None) -> DataFrame:
                             for i, c in enumerate(cleaned.columns)])
 
 
+def place_by_content(df: DataFrame, *columns, partition_rows: int = 250_000) -> DataFrame:
+    """The same partitions, in the same order, for the same rows on any cluster.
+
+    Rows are placed by a hash of ``columns`` and sorted by them, and the number
+    of partitions follows from the number of rows. Learners that draw or mix
+    per partition so give the same model whatever the core count.
+    """
+    return df.repartition(max(8, -(-df.count() // partition_rows)), *columns).sortWithinPartitions(*columns)
+
+
 def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     """Repartition only when the scan yields fewer partitions than the cluster can run.
 

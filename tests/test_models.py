@@ -135,3 +135,11 @@ def test_naive_bayes_match_reference_sql(spark, sf_dir, odd_dir, job, sql):
     from tests.conftest import assert_same_rows
     for d in (sf_dir, odd_dir):
         assert_same_rows(job(spark, d), d, sql)
+
+
+def test_forest_does_not_depend_on_input_partitions(spark, odd_dir):
+    from pyspark.ml.classification import RandomForestClassifier
+    f = models.model_frame(spark, odd_dir, "classification")
+    trees = [RandomForestClassifier(numTrees=5, maxDepth=8, seed=1).fit(models.placed(f.train.repartition(n))).toDebugString.split("\n", 1)[1]
+             for n in (3, 7)]
+    assert trees[0] == trees[1]

@@ -81,3 +81,15 @@ def test_validate_saved_graphs_job(spark, odd_dir):
 def test_very_long_field_is_parsed():
     from pipewright.sources.csv_text import parse_csv_text
     assert parse_csv_text("a,b\n1," + "x" * 200_000) == (["a", "b"], [["1", "x" * 200_000]], None)
+
+
+def test_file_without_records_keeps_its_columns(spark, tmp_path):
+    # made-up files for the test: one with a header only, one with a record
+    rows = [(1, 10, "a.csv", "x,y\n"), (2, 20, "b.csv", "z\n5\n")]
+    (spark.createDataFrame(rows, "upload_id long, dataset_id long, file_name string, content string")
+     .selectExpr("*", "TIMESTAMP '2026-01-01 00:00:00' AS received_at").write.parquet(f"{tmp_path}/csv_uploads.parquet"))
+    found = {(r.upload_id, r.column_name): (r.n_records, r.null_count, r.kind)
+             for r in uploads.register_datasets(spark, str(tmp_path)).collect()}
+    assert found == {(1, "x"): (0, 0, "text"), (1, "y"): (0, 0, "text"), (2, "z"): (1, 0, "numerical")}
+    assert {(r.upload_id, r.column_name, r.null_count) for r in uploads.profile_uploads(spark, str(tmp_path)).collect()} == {
+        (1, "x", 0), (1, "y", 0), (2, "z", 0)}
