@@ -1,4 +1,9 @@
-"""Passages that repeat across documents, found by runs of consecutive sentences."""
+"""Passages that repeat across documents, found by runs of consecutive sentences.
+
+Sentences of eight words or more are also cut before the word with the smallest
+hash of every eight in a row. Both copies of a passage are then cut alike, and any 50
+repeated words hold a whole run, with or without punctuation.
+"""
 
 from __future__ import annotations
 
@@ -16,15 +21,55 @@ from pipewright.session import ship_library
 
 # A sentence also ends at a comma, semicolon or colon: a passage that was pasted into the middle of a sentence then still lines up.
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?;:,\n", np.uint8))
+# The same marks in other scripts, as UTF-8 bytes read as one number.
+_FOREIGN_ENDS = np.array([int.from_bytes(c.encode(), "big") for c in "。、！？．；：，｡､…।॥၊။។៕።፣፤፥፧།؟۔؛،։"])
+_WINDOW = 8
+
+
+def marks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+    """Where sentences end, the bytes of other scripts' marks, and where words begin in scripts without spaces: there each character counts as one."""
+    ends = _ENDS[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return ends, None, None
+    a, b, c = (np.append(data, [0, 0]).astype(np.int64)[lead + k] for k in range(3))
+    size = np.where(a >= 0xF0, 4, np.where(a >= 0xE0, 3, 2))
+    code = np.where(size == 2, a << 8 | b, a << 16 | b << 8 | c)
+    stop = np.isin(code, _FOREIGN_ENDS) & (size < 4)
+    gap, new = np.zeros(len(data), bool), np.zeros(len(data) + 4, bool)
+    for k in range(3):
+        gap[lead[stop & (size > k)] + k] = True
+    ends[lead[stop]] = True
+    # Thai and Lao, Burmese, Khmer, kana and Chinese characters.
+    alone = (((a == 0xE0) & (b >= 0xB8) & (b <= 0xBB)) | ((a == 0xE1) & np.isin(b, [0x80, 0x81, 0x82, 0x9E, 0x9F]))
+             | ((a >= 0xE3) & (a <= 0xE9)) | ((a == 0xF0) & (b >= 0xA0) & (b <= 0xB3)))
+    new[lead[alone]] = new[lead[alone] + size[alone]] = True
+    return ends, gap, new[:len(data)]
+
+
+def cut_long(words: np.ndarray, begins: np.ndarray) -> None:
+    """Mark in ``begins`` the word with the smallest hash of every ``_WINDOW`` words in a row of one sentence."""
+    n = len(words) - _WINDOW + 1
+    if n < 1:
+        return
+    sentence = np.cumsum(begins)
+    whole = sentence[:n] == sentence[_WINDOW - 1:]
+    least = words[:n].copy()
+    for k in range(1, _WINDOW):
+        np.minimum(least, words[k:n + k], out=least)
+    for k in range(_WINDOW):
+        begins[k:n + k] |= whole & (words[k:n + k] == least)
 
 
 def sentence_starts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each text: hashes of its words, the first word of each sentence (and the number of words), and the sentences' first bytes."""
     data, bounds = text_bytes(column)
-    words, starts, ends = hash_words(data)
-    stops = np.concatenate([[0], np.cumsum(_ENDS[data])])
+    marked, gap, new = marks(data)
+    words, starts, ends = hash_words(data, gap, new)
+    stops = np.concatenate([[0], np.cumsum(marked)])
     begins = np.ones(len(words), bool)
     begins[1:] = stops[starts[1:]] > stops[ends[:-1]]
+    cut_long(words, begins)
     edges = np.searchsorted(starts, bounds)
     for i in range(len(bounds) - 1):
         a, b = edges[i], edges[i + 1]
@@ -65,7 +110,7 @@ def remove_repeats(documents: DataFrame, row_id: str = "doc_id", text: str = "te
 
     The first occurrence is the one in the lowest ``row_id`` (nulls first), then the
     earliest in the text; a run may also repeat within one document. Adds
-    ``n_sentences``, ``n_removed`` and ``seen_in``, the sorted ids where the removed runs occur first. Rows
+    ``n_sentences``, ``n_removed`` (the pieces of long sentences count singly) and ``seen_in``, the sorted ids where the removed runs occur first. Rows
     equal in id and text count as one document and get the same result. Null
     stays null; texts shorter than a run stay as they are; columns named as the results are replaced.
     """

@@ -39,12 +39,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, gap: np.ndarray | None = None, new: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of every word in UTF-8 bytes.
 
     A word is a run of ASCII letters, digits and non-ASCII characters; A-Z
     count as a-z. The bytes are taken in blocks that end between words, so
-    memory follows the number of words, not eight times the text.
+    memory follows the number of words, not eight times the text. Bytes marked in
+    ``gap`` belong to no word either, and one marked in ``new`` begins another word.
     """
     if not _CACHE:
         _CACHE.extend(_tables())
@@ -53,11 +54,19 @@ def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     while at < len(data):
         stop = min(at + _BLOCK, len(data))
         if stop < len(data):
-            gaps = np.flatnonzero(~word[data[max(at, stop - 4096):stop]])
-            stop = max(at, stop - 4096) + int(gaps[-1]) + 1 if len(gaps) else stop
+            tail = max(at, stop - 4096)
+            gaps = np.flatnonzero(~word[data[tail:stop]])
+            begun = np.flatnonzero(new[tail + 1:stop]) if new is not None else gaps[:0]
+            if len(gaps) or len(begun):
+                stop = tail + 1 + max(int(x[-1]) for x in (gaps, begun) if len(x))
         part = data[at:stop]
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], word[part], [False]]).view(np.int8)))
-        a, b = edges[::2], edges[1::2]
+        inside = word[part] if gap is None else word[part] & ~gap[at:stop]
+        if new is None:
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).view(np.int8)))
+            a, b = edges[::2], edges[1::2]
+        else:
+            cut = np.concatenate([[True], ~inside[:-1] | ~inside[1:] | new[at + 1:stop], [True]])
+            a, b = np.flatnonzero(inside & cut[:-1]), np.flatnonzero(inside & cut[1:]) + 1
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[part] * powers[:len(part)])])
         hashes.append(mix((sums[b] - sums[a]) * inverses[a] + (b - a).astype(np.uint64)))
         starts.append(a + at)

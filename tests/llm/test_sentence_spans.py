@@ -1,3 +1,5 @@
+import random
+
 from pipewright.llm.sentence_spans import remove_repeats
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -29,3 +31,29 @@ def test_repeats_within_a_document_and_odd_rows(spark):
     assert remove_repeats(rows.limit(0)).collect() == []
     null_ids = remove_repeats(spark.createDataFrame([(None, PASSAGE), (1, PASSAGE)], "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text) for r in null_ids) == [(0, PASSAGE), (1, "")]
+
+
+def test_fifty_words_without_punctuation(spark):
+    # Words and characters made up for the test.
+    word = lambda i, k: f"w{(i * 100 + k) * 7919 % 100003}"
+    passages = [" ".join(word(i, k) for k in range(50)) for i in range(40)]
+    texts = [" ".join([*(f"a{i}x{side}x{k}" for k in range(9)), p, *(f"b{i}x{side}x{k}" for k in range(9))]) for side in (0, 1) for i, p in enumerate(passages)]
+    got = {r.doc_id: r for r in remove_repeats(documents(spark, texts)).collect()}
+    for i, p in enumerate(passages):
+        later = got[i + 40]
+        assert got[i].text == texts[i] and later.seen_in == [i]
+        assert sum(w in later.text.split() for w in p.split()) < 20
+        assert all(f"{c}{i}x1x{k}" in later.text.split() for c in "ab" for k in range(9))
+
+
+def test_scripts_with_their_own_full_stops(spark):
+    # Random characters, made up for the test.
+    letters = lambda i, low, high, n: "".join(map(chr, random.Random(i).choices(range(low, high), k=n)))
+    chinese = lambda i: "。".join(letters(i * 10 + k, 0x4E00, 0x9FA0, 12) for k in range(5)) + "。"
+    hindi = lambda i: "".join(letters(i * 100 + k, 0x0915, 0x0939, 5) + ("। " if k % 9 == 8 else " ") for k in range(60))
+    for script in (chinese, hindi):
+        texts = [script(1) + script(2), script(3) + script(2) + script(4)]
+        first, later = (r for r in sorted(remove_repeats(documents(spark, texts)).collect(), key=lambda r: r.doc_id))
+        assert first.text == texts[0]
+        assert later.seen_in == [0] and script(3)[:30] in later.text and script(4)[-30:] in later.text and script(2)[20:-20] not in later.text
+        assert len(later.text) < len(texts[1]) - 0.6 * len(script(2))
