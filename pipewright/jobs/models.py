@@ -381,7 +381,7 @@ def boosted_trees_wide_regressor(spark: SparkSession, data_dir: str) -> DataFram
 def svr_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epsilon-insensitive SVR (C 1, epsilon 0.1) over 500 random Fourier features."""
     f = model_frame(spark, data_dir, "regression")
-    model = _fit(f, EpsilonSVR(numFeatures=f.d, C=1.0, epsilon=0.1, dim=500, iterations=60, seed=SEED))
+    model = _fit(f, EpsilonSVR(numFeatures=f.d, C=1.0, epsilon=0.1, dim=500, seed=SEED))
     return _regressed(model.transform(f.test))
 
 
