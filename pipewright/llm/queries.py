@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.llm import (decontaminate, language, packing, secret_scan, sentence_spans, shards, shingle_join, text_score, token_counts,
-                            vector_links)
+from pipewright.llm import (decontaminate, language, packing, prefix_trie, secret_scan, sentence_spans, shards, shingle_join, text_score,
+                            token_counts, vector_links)
 from pipewright.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -94,3 +97,39 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the group of near copies each belongs to and the number of its direct links."""
     return shingle_join.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "component_id", "n_links", "kept")
+
+
+def digest_members(members: DataFrame) -> DataFrame:
+    """SHA-256 of the comma-joined, ascending ``conversation`` ids at each ``node``.
+
+    Ids are sorted by Spark and hashed as they stream by, so memory doesn't grow with a node's members.
+    """
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state = None, None
+        for batch in batches:
+            ids, names, done = batch.column("conversation").to_pylist(), batch.column("name").to_pylist(), []
+            for name, i in zip(names, ids):
+                if name == current:
+                    state.update(b",%d" % i)
+                    continue
+                if state is not None:
+                    done.append((current, state.hexdigest()))
+                current, state = name, hashlib.sha256(b"%d" % i)
+            yield pa.RecordBatch.from_arrays([pa.array([d[k] for d in done], pa.string()) for k in (0, 1)], names=["name", "ends_sha256"])
+        if state is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (current, state.hexdigest())], names=["name", "ends_sha256"])
+
+    named = members.select(node_name().alias("name"), "conversation").repartition("name").sortWithinPartitions("name", "conversation")
+    return named.mapInArrow(digests, "name string, ends_sha256 string")
+
+
+def node_name() -> Column:
+    return F.concat_ws(":", "node.depth", "node.a", "node.b")
+
+
+def conversation_prefixes(turns: DataFrame) -> DataFrame:
+    """Every distinct opening of the numbered conversations, with how many share it and what storing it once saves."""
+    trie = prefix_trie.prefix_trie(turns)
+    return trie.nodes.withColumn("name", node_name()).join(digest_members(trie.members), "name", "left").select(
+        F.col("conversation").alias("conv_id"), "depth", F.col("parent_conversation").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"), F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"))
