@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.llm import (decontaminate, language, packing, prefix_trie, secret_scan, sentence_spans, shards, shingle_join, text_score,
-                            token_counts, vector_links)
+from pipewright.llm import (collocations, decontaminate, language, packing, prefix_trie, secret_scan, sentence_spans, shards, shingle_join,
+                            text_score, token_counts, vector_links)
 from pipewright.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -99,6 +99,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "component_id", "n_links", "kept")
 
 
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language with their counts."""
+    return collocations.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
 def digest_members(members: DataFrame) -> DataFrame:
     """SHA-256 of the comma-joined, ascending ``conversation`` ids at each ``node``.
 
