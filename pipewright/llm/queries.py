@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewright.llm import (collocations, decontaminate, language, packing, prefix_trie, secret_scan, sentence_spans, shards, shingle_join,
-                            text_score, token_counts, vector_links)
+                            text_score, token_counts, token_grammar, vector_links)
+from pipewright.session import run_folder
 from pipewright.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
+WORD_BPE = "word_bpe_49k.json"
 
 
 def tokenizer_path(name: str = BYTE_BPE) -> str:
@@ -104,6 +106,13 @@ def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return collocations.mine_phrases(read_table(spark, data_dir, "documents"))
 
 
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the place and checksum of their token ids, read back from compressed files written in order of ``doc_id``."""
+    folder = f"{run_folder(spark, 'tokens')}/ids"
+    token_grammar.write_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_BPE), folder)
+    return token_grammar.read_tokens(spark, folder, keep_ids=False).drop("ids")
+
+
 def digest_members(members: DataFrame) -> DataFrame:
     """SHA-256 of the comma-joined, ascending ``conversation`` ids at each ``node``.
 
