@@ -11,6 +11,7 @@ row, no regrouping of rows), so repeated rows stay separate rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -121,8 +122,9 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("h1"), F.hash(text).alias("h2"))
 
 
-def mean_token_embedding(df: DataFrame, text_col: str, vectors: DataFrame, size: int) -> DataFrame:
-    """``embedding``: the mean of the vectors of the row's whitespace tokens found in
+def mean_token_embedding(df: DataFrame, text_col: str, vectors: DataFrame, size: int,
+                         tokens: Callable[[Column], Column] = whitespace_tokens) -> DataFrame:
+    """``embedding``: the mean of the vectors of the row's ``tokens`` found in
     ``vectors`` (token, vec), each occurrence counted; zeros when none is found.
 
     Work is per distinct text (repeated texts are embedded once) and per
@@ -131,7 +133,7 @@ def mean_token_embedding(df: DataFrame, text_col: str, vectors: DataFrame, size:
     and the weighted mean is one ``Summarizer`` aggregation per text.
     """
     text = F.coalesce(col(text_col), F.lit(""))
-    pairs = (df.select(_text_key(text).alias("_k"), F.explode(whitespace_tokens(text)).alias("token"))
+    pairs = (df.select(_text_key(text).alias("_k"), F.explode(tokens(text)).alias("token"))
              .groupBy("_k", "token").count())
     # The weighted vector mean is CPU-bound; a fixed hash partitioning on the
     # text key keeps it spread over the cluster (the aggregation reuses it).
