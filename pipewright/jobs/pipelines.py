@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,12 @@ from pipewright.operators import metrics, split
 from pipewright.operators.encode import LabelEncoder
 from pipewright.operators.features import fit_array_features
 from pipewright.operators.linear import LeastSquares
+from pipewright.operators.linear_groups import fit_by_group, predict_by_group
 from pipewright.operators.scale import MinMaxScaler
 from pipewright.plans.bundle import Bundle, fitted_parameters, load_bundle, save_bundle
+from pipewright.plans.pipeline import fit_pipeline
 from pipewright.session import run_folder
-from pipewright.sources.tables import listings, spread
+from pipewright.sources.tables import listings, read_table, spread
 from pipewright.streaming.predict import run_prediction_stream
 
 SEED = 42
@@ -223,6 +226,57 @@ def predict_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/predictions")
 
 
+def score_requests_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each prediction request with the price model of the dataset that its pipeline loads.
+
+    One aggregation fits the models of all datasets. They are saved with their
+    feature order, and the saved ones are joined to the requests.
+    """
+    folder = run_folder(spark, "score_requests_by_dataset")
+    fit_by_group(listings(spark, data_dir), "dataset_id", HOUSE_COUNTS, CHAIN_CATEGORIES, "price").write.parquet(f"{folder}/models")
+    graphs = read_table(spark, data_dir, "saved_graphs").groupBy("graph_id").agg(F.max_by("dataset_id", "version").alias("dataset_id"))
+    requests = read_table(spark, data_dir, "predict_requests").select("request_id", "graph_id", "inputs").dropDuplicates(["request_id"])
+    scored = requests.join(graphs, "graph_id", "left").join(spark.read.parquet(f"{folder}/models"), "dataset_id", "left")
+    prediction = predict_by_group([F.col(f"inputs.{c}") for c in HOUSE_COUNTS], {c: F.col(f"inputs.{c}") for c in CHAIN_CATEGORIES})
+    return scored.select("request_id", "graph_id", "dataset_id", F.coalesce("n_fit_rows", F.lit(0)).alias("n_fit_rows"), prediction.alias("prediction"))
+
+
+TEXT_CHAIN = [
+    ("vectorize_tfidf", {"col": "description", "output": "_terms"}),
+    ("impute_mean", {"cols": SOLD_NUMERIC}),
+    ("encode_onehot_array", {"cols": CHAIN_CATEGORIES, "output": "_onehot"}),
+    ("assemble_arrays", {"cols": SOLD_NUMERIC, "arrays": ["_terms", "_onehot"], "output": "_raw"}),
+    ("scale_vector", {"col": "_raw", "output": "_scaled"}),
+    ("pca", {"k": 2, "col": "_scaled"}),  # scaled features have mean 0, so projections are centred
+    ("logistic_regression", {"target": "sold_90d"}),
+]
+
+
+def train_text_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Description terms, house counts and categories, projected on two components, classify which test listings sell.
+
+    All steps are fitted on training rows and saved as one bundle with each
+    step's feature count; the saved bundle scores the raw test rows.
+    """
+    rows = listings(spark, data_dir).where(F.col("sold_90d").isNotNull())
+    train = spread(rows.where(is_train())).cache()
+    try:
+        model = fit_pipeline(train, TEXT_CHAIN)
+    finally:
+        train.unpersist()
+    terms, categories = len(model.stages[0].get_state()["terms"]), model.stages[2].output_size()
+    raw = [len(SOLD_NUMERIC), len(CHAIN_CATEGORIES)]
+    sizes = [terms + sum(raw)] * 2 + [terms + raw[0] + categories] * 3 + [2, 2]
+    folder = run_folder(spark, "train_text_chain")
+    steps = [(i, name, n) for i, ((name, _), n) in enumerate(zip(TEXT_CHAIN, sizes), 1)]
+    spark.createDataFrame(steps, "step_no int, step_name string, n_features int").write.parquet(f"{folder}/steps")
+    save_bundle(Bundle(model, ["description", *SOLD_NUMERIC, *CHAIN_CATEGORIES], "sold_90d", ["component_1", "component_2"], "classification"),
+                f"{folder}/bundle")
+    scored = load_bundle(spark, f"{folder}/bundle").transform(rows.where(~is_train()))
+    return scored.select(*ROW_KEYS, F.col("sold_90d").alias("actual"), F.col("prediction").cast("int"),
+                         vector_to_array("probability")[1].alias("probability"))
+
+
 _PRICED_TRAIN = "price IS NOT NULL AND listed_at < TIMESTAMP '2026-01-01 00:00:00'"
 _ONEHOT_COUNT = ("(SELECT count(DISTINCT coalesce(airconditioning, 'nan')) FROM listings WHERE {t}) + "
                  "(SELECT count(DISTINCT coalesce(furnishingstatus, 'nan')) FROM listings WHERE {t})"

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,6 +105,41 @@ class ArrayAssemblerModel(FittedModel):
                 + [("standard", n, "scale", s) for n, s in zip(st["names"], st["scale"])])
 
 
+class FeatureVectorModel(FittedModel):
+    """``output``: the input columns followed by the elements of the ``arrays`` columns, as one ML vector."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        st = self.get_state()
+        numbers = F.array(*[col(c).cast("double") for c in self.getInputCols()])
+        return dataset.withColumn(st["output"], array_to_vector(F.concat(numbers, *[col(a) for a in st["arrays"]])))
+
+
+class VectorStandardizerModel(FittedModel):
+    """``output``: the input vector less ``mean``, divided by ``scale``."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        st = self.get_state()
+        mean, scale = (F.array(*map(F.lit, st[k])) for k in ("mean", "scale"))
+        centred = F.zip_with(vector_to_array(col(self.getInputCols()[0])), mean, lambda x, m: x - m)
+        return dataset.withColumn(st["output"], array_to_vector(F.zip_with(centred, scale, lambda x, s: x / s)))
+
+
+class VectorStandardizer(ColumnsEstimator):
+    """Standardise a vector column with the mean and population deviation of the fit rows; a deviation of 0 counts as 1."""
+
+    def __init__(self, vector_col: str, output: str):
+        super().__init__([vector_col])
+        self.output = output
+
+    def _fit(self, dataset: DataFrame) -> VectorStandardizerModel:
+        s = dataset.select(Summarizer.metrics("mean", "variance", "count").summary(col(self.getInputCols()[0])).alias("s")).first()["s"]
+        deviation = np.sqrt(np.clip(s["variance"].toArray() * (s["count"] - 1) / s["count"], 0.0, None))
+        model = VectorStandardizerModel()
+        model._set(inputCols=self.getInputCols())
+        model._with_state({"mean": s["mean"].toArray().tolist(), "scale": np.where(deviation == 0, 1.0, deviation).tolist(), "output": self.output})
+        return model
+
+
 def fit_array_features(train: DataFrame, numeric: list[str], categorical: list[str],
                        standardize: bool = False, output: str = "features") -> tuple[PipelineModel, list[str]]:
     """Mean fill, array one-hot and (optionally standardised) assembly, fitted on ``train``.
@@ -111,7 +147,6 @@ def fit_array_features(train: DataFrame, numeric: list[str], categorical: list[s
     Standardisation uses the training mean and population deviation of every
     feature (a deviation of 0 becomes 1), from one ``Summarizer`` pass.
     """
-    from pyspark.ml.stat import Summarizer
     imp = MeanImputer(numeric).fit(train)
     cur = imp.transform(train)
     onehot = OneHotArray(categorical, "_onehot").fit(cur)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from pipewright.functions.columns import col
+from pipewright.operators.base import ColumnsEstimator, FittedModel
 from pipewright.session import ship_library
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -101,6 +102,45 @@ def tfidf(df: DataFrame, text_col: str, keys: list[str], k: int = 100) -> tuple[
     return out, idf
 
 
+class TfidfModel(FittedModel):
+    """The ``output`` array: one L2-normalised TF-IDF weight per vocabulary term, zeros for a text without any."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        st = self.get_state()
+        if not st["terms"]:
+            return dataset.withColumn(st["output"], F.array().cast("array<double>"))
+        counted = CountVectorizerModel.from_vocabulary(st["terms"], inputCol="__tokens", outputCol="__counts").transform(
+            dataset.withColumn("__tokens", word_tokens(col(self.getInputCols()[0]))))
+        raw = F.zip_with(vector_to_array("__counts"), F.array(*map(F.lit, st["idf"])), lambda c, i: c * i)
+        norm = F.sqrt(F.aggregate("__raw", F.lit(0.0), lambda total, x: total + x * x))
+        return (counted.withColumn("__raw", raw).withColumn("__norm", norm)
+                .withColumn(st["output"], F.transform("__raw", lambda x: F.when(F.col("__norm") > 0, x / F.col("__norm")).otherwise(0.0)))
+                .drop("__tokens", "__counts", "__raw", "__norm"))
+
+    def fitted_params(self):
+        st = self.get_state()
+        return [("tfidf", self.getInputCols()[0], term, idf) for term, idf in zip(st["terms"], st["idf"])]
+
+
+class TfidfVectorizer(ColumnsEstimator):
+    """TF-IDF weights, as ``tfidf`` defines them, with vocabulary and document counts of the fit rows."""
+
+    def __init__(self, text_col: str, k: int = 100, output: str = "_terms"):
+        super().__init__([text_col])
+        self.k, self.output = k, output
+
+    def _fit(self, dataset: DataFrame) -> TfidfModel:
+        tokens = dataset.select(word_tokens(col(self.getInputCols()[0])).alias("tokens"))
+        terms = top_terms(tokens, self.k)
+        found = (tokens.select(F.explode(F.array_distinct("tokens")).alias("term")).where(F.col("term").isin(terms))
+                 .groupBy("term").count().collect())
+        n, known = tokens.count(), {r["term"]: r["count"] for r in found}
+        model = TfidfModel()
+        model._set(inputCols=self.getInputCols())
+        model._with_state({"terms": terms, "idf": [math.log((1 + n) / (1 + known[t])) + 1.0 for t in terms], "output": self.output})
+        return model
+
+
 def token_vectors(tokens: "pd.Series", size: int, seed: int) -> np.ndarray:
     """Fixed standard-normal vectors per token: a seeded 64-bit hash of the token text
     drives a counter-based generator (splitmix64), then Box-Muller.  The result

@@ -12,11 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame
 
 from pipewright.operators import encode, impute, scale
-from pipewright.operators.features import ArrayAssemblerModel
+from pipewright.operators.features import ArrayAssemblerModel, FeatureVectorModel, OneHotArray, VectorStandardizer
 from pipewright.operators.linear import LeastSquares
+from pipewright.operators.text import TfidfVectorizer
 
 
 def _assemble(params: dict):
@@ -31,6 +34,13 @@ def _assemble(params: dict):
     return _Fit()
 
 
+def _join(params: dict) -> FeatureVectorModel:
+    model = FeatureVectorModel()
+    model._set(inputCols=list(params["cols"]))
+    model._with_state({"arrays": list(params["arrays"]), "output": params["output"]})
+    return model
+
+
 STEPS: dict[str, Callable[[dict], object]] = {
     "impute_mean": lambda p: impute.MeanImputer(p["cols"]),
     "impute_median": lambda p: impute.MedianImputer(p["cols"]),
@@ -45,6 +55,13 @@ STEPS: dict[str, Callable[[dict], object]] = {
     "scale_maxabs": lambda p: scale.MaxAbsScaler(p["cols"]),
     "normalize_rows": lambda p: scale.RowNormalizer(p["cols"], p.get("norm", "l2")),
     "assemble": _assemble,
+    "vectorize_tfidf": lambda p: TfidfVectorizer(p["col"], p.get("k", 100), p["output"]),
+    "encode_onehot_array": lambda p: OneHotArray(p["cols"], p["output"]),
+    "assemble_arrays": _join,
+    "scale_vector": lambda p: VectorStandardizer(p["col"], p["output"]),
+    "pca": lambda p: PCA(k=p["k"], inputCol=p["col"], outputCol=p.get("output", "features")),
+    "logistic_regression": lambda p: LogisticRegression(labelCol=p["target"], featuresCol=p.get("col", "features"), regParam=0.0, tol=1e-9,
+                                                        maxIter=200, family="binomial"),
     "linear_regression": lambda p: LeastSquares(len(p["cols"]), "ols", labelCol=p["target"]),
     "ridge": lambda p: LeastSquares(len(p["cols"]), "ridge", p.get("alpha", 1.0), labelCol=p["target"]),
     "lasso": lambda p: LeastSquares(len(p["cols"]), "lasso", p.get("alpha", 1.0), labelCol=p["target"]),
