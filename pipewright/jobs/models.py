@@ -15,12 +15,12 @@ import random
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
+from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC,
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pipewright.jobs.common import HOUSE_COUNTS, ROW_KEYS, is_train
 from pipewright.operators import split
 from pipewright.operators.bayes import GaussianNB, MultinomialNB
+from pipewright.operators.boosting import BoostedTrees
 from pipewright.operators.ensembles import AdaBoostClassifier
 from pipewright.operators.features import fit_array_features
 from pipewright.operators.kernel import EpsilonSVR, fit_svc
@@ -160,10 +161,9 @@ def extra_trees_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified(model.transform(f.test))
 
 
-def _gbt_classifier(spark, data_dir, depth, rate, bins=32, min_leaf=1):
+def _gbt_classifier(spark, data_dir, depth, rate, min_leaf=1):
     f = model_frame(spark, data_dir, "classification")
-    model = _fit(f, GBTClassifier(maxIter=100, maxDepth=depth, stepSize=rate, maxBins=bins,
-                                  minInstancesPerNode=min_leaf, seed=SEED))
+    model = BoostedTrees("log", 100, depth, rate, min_leaf=min_leaf).fit(f.train)
     return _classified(model.transform(f.test), probability=True)
 
 
@@ -179,7 +179,7 @@ def boosted_trees_deep_classifier(spark: SparkSession, data_dir: str) -> DataFra
 
 def boosted_trees_wide_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees, wide-bin preset: depth 5, 255 bins, 20 rows per leaf, rate 0.1."""
-    return _gbt_classifier(spark, data_dir, 5, 0.1, bins=255, min_leaf=20)
+    return _gbt_classifier(spark, data_dir, 5, 0.1, min_leaf=20)
 
 
 def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,17 +350,9 @@ def extra_trees_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _regressed(model.transform(f.test))
 
 
-def _gbt_regressor(spark, data_dir, depth, rate, bins=32, min_leaf=1):
-    """Boosting from the training mean: trees fit the centred price, the mean is added back."""
+def _gbt_regressor(spark, data_dir, depth, rate, min_leaf=1):
     f = model_frame(spark, data_dir, "regression")
-    mean = f.train.agg(F.avg("label")).collect()[0][0]
-    centred = f.train.withColumn("label", F.col("label") - F.lit(mean))
-    centred = placed(centred).cache()
-    model = GBTRegressor(maxIter=100, maxDepth=depth, stepSize=rate, maxBins=bins,
-                         minInstancesPerNode=min_leaf, seed=SEED).fit(centred)
-    centred.unpersist()
-    pred = model.transform(f.test).withColumn("prediction", F.col("prediction") + F.lit(mean))
-    return _regressed(pred)
+    return _regressed(BoostedTrees("squared", 100, depth, rate, min_leaf=min_leaf).fit(f.train).transform(f.test))
 
 
 def gradient_boosting_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +367,7 @@ def boosted_trees_deep_regressor(spark: SparkSession, data_dir: str) -> DataFram
 
 def boosted_trees_wide_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted regression trees, wide-bin preset: depth 5, 255 bins, 20 rows per leaf."""
-    return _gbt_regressor(spark, data_dir, 5, 0.1, bins=255, min_leaf=20)
+    return _gbt_regressor(spark, data_dir, 5, 0.1, min_leaf=20)
 
 
 def svr_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
