@@ -80,11 +80,20 @@ def evaluate_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     fractional, else classification; metrics are rounded to four decimals.  The
     confusion matrix of classification inputs is written out."""
     df = listings(spark, data_dir)
-    inputs = {"sold_rule": sold_rule(df), "price_rule": price_rule(df, 987.5)}
+    return evaluate_inputs(spark, {"sold_rule": sold_rule(df), "price_rule": price_rule(df, 987.5)}, "evaluate_auto")
+
+
+def evaluate_inputs(spark: SparkSession, inputs: dict[str, DataFrame], job: str) -> DataFrame:
+    """Metrics of each input's ``actual`` and ``prediction`` columns, by the task that the predictions show.
+
+    An input without rows gives none.
+    """
     rows = []
     for name, d in inputs.items():
         fractional = d.agg(F.bool_or(F.col("prediction").cast("double")
                                      != F.floor(F.col("prediction").cast("double")))).collect()[0][0]
+        if fractional is None:
+            continue
         if fractional:
             s = metrics.regression_summary(d, "actual", "prediction")
             rows += [(name, "regression", k, _r4(s[k])) for k in ("mse", "rmse", "mae", "r2")]
@@ -92,8 +101,7 @@ def evaluate_auto(spark: SparkSession, data_dir: str) -> DataFrame:
             s = metrics.classification_summary(d, "actual", "prediction")
             rows.append((name, "classification", "accuracy", _r4(s["accuracy"])))
             rows += [(name, "classification", k, _r4(s["weighted"][k])) for k in ("precision", "recall", "f1")]
-            write_table(metrics.confusion_matrix(d, "actual", "prediction"), "evaluate_auto",
-                        f"confusion_{name}")
+            write_table(metrics.confusion_matrix(d, "actual", "prediction"), job, f"confusion_{name}")
     return spark.createDataFrame(rows, "input_name string, task string, metric string, value double")
 
 

@@ -37,7 +37,7 @@ def _assemble(params: dict):
 def _join(params: dict) -> FeatureVectorModel:
     model = FeatureVectorModel()
     model._set(inputCols=list(params["cols"]))
-    model._with_state({"arrays": list(params["arrays"]), "output": params["output"]})
+    model._with_state({"arrays": list(params.get("arrays", [])), "output": params["output"]})
     return model
 
 
