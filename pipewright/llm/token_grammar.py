@@ -119,14 +119,15 @@ def compress(ids: np.ndarray, end_id: int, min_count: int = 16, min_gain: float
     lefts, rights = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
     while len(symbols) > 1:
         a, b = symbols[:-1], symbols[1:]
-        slot = (a.view(np.uint32) * np.uint32(0x9E3779B1) + b.view(np.uint32) * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOT_BITS)
+        slot = ((a.view(np.uint32) * np.uint32(0x9E3779B1) + b.view(np.uint32) * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOT_BITS)).astype(np.intp)
         count = np.bincount(slot, minlength=1 << _SLOT_BITS).astype(np.int32)
-        at = np.zeros(1 << _SLOT_BITS, np.int64)
-        at[slot] = np.arange(len(slot))
-        left, right = symbols[at], symbols[np.minimum(at + 1, len(symbols) - 1)]
+        pair = a.astype(np.int64) << 32 | b
+        owner = np.zeros(1 << _SLOT_BITS, np.int64)  # the pair that each slot counts for: the last of those that meet there
+        owner[slot] = pair
+        left, right = (owner >> 32).astype(np.int32), owner.astype(np.int32)
         count[(count < min_count) | closed[left]] = 0
-        weight = np.concatenate([[0], count[slot], [0]])
-        weight[1:-1][(left[slot] != a) | (right[slot] != b)] = 0
+        weight = np.zeros(len(symbols) + 1, np.int32)
+        np.multiply(count.take(slot), owner.take(slot) == pair, out=weight[1:-1])
         picked = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
         chosen = slot[picked]
         often = np.bincount(chosen, minlength=1 << _SLOT_BITS) >= min_count
