@@ -23,12 +23,12 @@ WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 ENDS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
 
-_BLOCK = 8 << 20
+_BLOCK = 2 << 20
 _FILTER_BITS = 1 << 26
 
 
 def _blocks(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Bounds of blocks of about 8 MB that end where a piece ends."""
+    """Bounds of blocks of about 2 MB that end where a piece ends."""
     at = 0
     while at < len(data):
         stop = min(at + _BLOCK, len(data))
@@ -39,48 +39,54 @@ def _blocks(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
         at = stop
 
 
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(BLANKS)], _KINDS[list(ENDS)] = 1, 2
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def _split(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Start, code and distinct values of the words in UTF-8 bytes, and whether each is followed by another of its piece."""
+    kinds = _KINDS[text]
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], kinds == 0, [False]]).view(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(_LOWER[text[kinds == 0]])).dictionary_encode()
+    piece = np.cumsum(kinds == 2, dtype=np.int32)[starts]
+    return starts, words.indices.to_numpy().astype(np.int64), words.dictionary, piece[1:] == piece[:-1]
+
+
 def _word_runs(batches: Iterator[pa.RecordBatch]):
-    """Per block of text: language and word codes with what they stand for, and a hash of each word and its successor.
+    """Per block of text: language and word codes with what they stand for, and hashes of each word and of it with its successor.
 
     ``follows[i]`` tells whether word i + 1 continues the piece of word i.
     """
-    kind = np.zeros(256, np.uint8)
-    kind[list(BLANKS)], kind[list(ENDS)] = 1, 2
-    lower = np.frombuffer(bytes(range(256)).lower(), np.uint8)
     for batch in in_slices(batches, "text", _BLOCK):
         langs = batch.column("lang").dictionary_encode()
         lang_hashes = pd.util.hash_array(np.array(langs.dictionary.to_pylist(), object), categorize=False)
         data, bounds = text_bytes(batch.column("text"))
-        for at, stop in _blocks(data, kind == 2):
-            kinds = kind[data[at:stop]]
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], kinds == 0, [False]]).view(np.int8)))
-            starts, sizes = edges[::2], edges[1::2] - edges[::2]
-            if not len(starts):
+        for at, stop in _blocks(data, _KINDS == 2):
+            starts, codes, words, follows = _split(data[at:stop])
+            if not len(codes):
                 continue
-            offsets = np.concatenate([[0], np.cumsum(sizes)])
-            letters = lower[data[at:stop][kinds == 0]]
-            words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
-            codes = words.indices.to_numpy().astype(np.int64)
-            piece = np.cumsum(kinds == 2, dtype=np.int32)[starts]
             lang = langs.indices.to_numpy()[np.searchsorted(bounds, starts + at, "right") - 1].astype(np.int64)
-            hashes = pd.util.hash_array(np.array(words.dictionary.to_pylist(), object), categorize=False)[codes]
-            pairs = mix(mix(hashes[:-1] + lang_hashes[lang[:-1]]) + hashes[1:])
-            yield langs.dictionary, lang, words.dictionary, codes, piece[1:] == piece[:-1], pairs
+            hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)[codes]
+            single = mix(hashes + lang_hashes[lang])
+            yield langs.dictionary, lang, words, codes, follows, single, mix(single[:-1] + hashes[1:])
 
 
-def frequent_pairs(documents: DataFrame, min_count: int) -> np.ndarray:
-    """A bit per hash of two neighbouring words: unset where they occur less than ``min_count`` times.
+def frequent_runs(documents: DataFrame, min_count: int) -> np.ndarray:
+    """A bit per hash of a word or of two neighbouring ones: unset where they occur less than ``min_count`` times.
 
-    The filter has a fixed size. The more pairs it holds, the fewer windows it
+    The filter has a fixed size. The more it holds, the fewer windows it
     shortens; phrases that reach ``min_count`` are never affected.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, _, _, follows, pairs in _word_runs(batches):
-            slots, n = np.unique(pairs[follows] >> np.uint64(16), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(n)], names=["pair", "n"])
+        for _, _, _, _, follows, single, pairs in _word_runs(batches):
+            slots, n = np.unique(np.concatenate([single, pairs[follows]]) >> np.uint64(16), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(n)], names=["run", "n"])
 
-    bit = F.pmod("pair", F.lit(_FILTER_BITS)) + 1
-    buckets = (documents.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    bit = F.pmod("run", F.lit(_FILTER_BITS)) + 1
+    buckets = (documents.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
                .groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
     filled = np.zeros((_FILTER_BITS // 32768, 4096), np.uint8)
     for row in buckets.collect():
@@ -94,13 +100,17 @@ def count_phrases(documents: DataFrame, min_count: int) -> DataFrame:
     A row without words counts all words of a language.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(frequent_pairs(documents, min_count))
+    shared = spark.sparkContext.broadcast(frequent_runs(documents, min_count))
+
+    def frequent(hashes: np.ndarray) -> np.ndarray:
+        bits = (hashes >> np.uint64(16)) % np.uint64(_FILTER_BITS)
+        return (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, lang, words, codes, follows, pairs in _word_runs(batches):
-            bits = (pairs >> np.uint64(16)) % np.uint64(_FILTER_BITS)
-            linked = follows & (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            lead, columns, key = np.ones(len(codes), bool), [codes], pd.factorize(lang * len(words) + codes)[0]
+        for langs, lang, words, codes, follows, single, pairs in _word_runs(batches):
+            linked, lead = follows & frequent(pairs), frequent(single)
+            columns = [np.where(lead, codes, -1)]  # rare words are in no phrase sought, but count among all words
+            key = pd.factorize(lang * (len(words) + 1) + columns[0] + 1)[0]
             for k in range(1, LONGEST):
                 lead = lead & np.concatenate([linked[k - 1:], np.zeros(min(k, len(codes)), bool)])
                 columns.append(np.where(lead, np.concatenate([codes[k:], codes[:k]]), -1))
