@@ -74,15 +74,33 @@ def _word_runs(batches: Iterator[pa.RecordBatch]):
             yield langs.dictionary, lang, words, codes, follows, single, mix(single[:-1] + hashes[1:])
 
 
-def frequent_runs(documents: DataFrame, min_count: int) -> np.ndarray:
-    """A bit per hash of a word or of two neighbouring ones: unset where they occur less than ``min_count`` times.
+def _set(runs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bits of ``hashes`` are set in the filter ``runs``."""
+    bits = (hashes >> np.uint64(16)) % np.uint64(_FILTER_BITS)
+    return (runs[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    The filter has a fixed size. The more it holds, the fewer windows it
-    shortens; phrases that reach ``min_count`` are never affected.
+
+def _triples(pairs: np.ndarray) -> np.ndarray:
+    return mix(pairs[:-1] * np.uint64(3) + pairs[1:])
+
+
+def frequent_runs(documents: DataFrame, min_count: int, shorter: np.ndarray | None = None) -> np.ndarray:
+    """A bit per hash of a run of words: unset where it occurs less than ``min_count`` times.
+
+    Runs are single words and pairs of neighbours or, given their filter as ``shorter``,
+    triples of which both pairs are frequent. The filter has a fixed size. The more it
+    holds, the fewer windows it shortens; phrases that reach ``min_count`` are never affected.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(shorter)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, _, _, follows, single, pairs in _word_runs(batches):
-            slots, n = np.unique(np.concatenate([single, pairs[follows]]) >> np.uint64(16), return_counts=True)
+            if shared.value is None:
+                runs = np.concatenate([single, pairs[follows]])
+            else:
+                linked = follows & _set(shared.value, pairs)
+                runs = _triples(pairs)[linked[:-1] & linked[1:]]
+            slots, n = np.unique(runs >> np.uint64(16), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(n)], names=["run", "n"])
 
     bit = F.pmod("run", F.lit(_FILTER_BITS)) + 1
@@ -100,19 +118,18 @@ def count_phrases(documents: DataFrame, min_count: int) -> DataFrame:
     A row without words counts all words of a language.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(frequent_runs(documents, min_count))
-
-    def frequent(hashes: np.ndarray) -> np.ndarray:
-        bits = (hashes >> np.uint64(16)) % np.uint64(_FILTER_BITS)
-        return (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    short = frequent_runs(documents, min_count)
+    shared = spark.sparkContext.broadcast(short | frequent_runs(documents, min_count, short))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, lang, words, codes, follows, single, pairs in _word_runs(batches):
-            linked, lead = follows & frequent(pairs), frequent(single)
+            linked, lead = follows & _set(shared.value, pairs), _set(shared.value, single)
+            tripled = linked[:-1] & linked[1:] & _set(shared.value, _triples(pairs))
             columns = [np.where(lead, codes, -1)]  # rare words are in no phrase sought, but count among all words
             key = pd.factorize(lang * (len(words) + 1) + columns[0] + 1)[0]
             for k in range(1, LONGEST):
-                lead = lead & np.concatenate([linked[k - 1:], np.zeros(min(k, len(codes)), bool)])
+                longer = linked if k == 1 else tripled[k - 2:]
+                lead = lead & np.concatenate([longer, np.zeros(len(codes) - len(longer), bool)])
                 columns.append(np.where(lead, np.concatenate([codes[k:], codes[:k]]), -1))
                 key = pd.factorize(key * (len(words) + 1) + columns[-1] + 1)[0]
             first = np.empty(key.max() + 1, np.int64)

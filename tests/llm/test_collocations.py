@@ -64,7 +64,7 @@ def test_long_texts_are_counted_across_blocks(spark, monkeypatch):
 def test_full_filter_changes_nothing(spark, monkeypatch):
     import numpy as np
     rows = [("en", t) for t in texts(7)]
-    monkeypatch.setattr(collocations, "frequent_pairs", lambda documents, min_count: np.full(collocations._FILTER_BITS // 8, 255, np.uint8))
+    monkeypatch.setattr(collocations, "frequent_runs", lambda *_: np.full(collocations._FILTER_BITS // 8, 255, np.uint8))
     assert mined(spark, rows, min_count=7) == expected(rows, 7)
 
 
