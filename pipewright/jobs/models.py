@@ -127,11 +127,17 @@ def logistic_regression(spark: SparkSession, data_dir: str, penalty: str | None
     return _classified(model.transform(f.test), probability=True)
 
 
-def decision_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One gini tree grown until leaves are pure (depth capped at 30)."""
+# Split criteria by name; entropy and log-loss are the same measure.
+CRITERIA = {"gini": "gini", "entropy": "entropy", "log_loss": "entropy"}
+
+
+def decision_tree_classifier(spark: SparkSession, data_dir: str, criterion: str = "gini") -> DataFrame:
+    """One tree grown until leaves are pure (depth capped at 30), split by gini, entropy or log_loss."""
+    if criterion not in CRITERIA:
+        raise ValueError(f"unknown criterion {criterion}; known are {sorted(CRITERIA)}")
     f = model_frame(spark, data_dir, "classification")
     model = _fit(f, DecisionTreeClassifier(maxDepth=MAX_TREE_DEPTH, minInstancesPerNode=1,
-                                           impurity="gini", seed=SEED, **DEEP_TREE))
+                                           impurity=CRITERIA[criterion], seed=SEED, **DEEP_TREE))
     return _classified(model.transform(f.test))
 
 

@@ -20,6 +20,7 @@ from pipewright.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
+UPLOADS = "upload_id bigint, dataset_id bigint, received_at timestamp_ntz, file_name string, content string"
 UPLOAD_KEYS = ["upload_id", "dataset_id", "received_at"]
 BOOLEAN_TEXT = ["True", "False"]
 # The date shapes a column may share, with the matching parse pattern.
@@ -31,7 +32,7 @@ DATE_FORMATS = [
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "csv_uploads").select(*UPLOAD_KEYS, "file_name", "content")
+    return read_table(spark, data_dir, "csv_uploads", UPLOADS).select(*UPLOAD_KEYS, "file_name", "content")
 
 
 def parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pipewright.session import ship_library
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """One table; with ``schema``, its columns are declared instead of taken from the files."""
     ship_library(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,11 @@ def test_forest_does_not_depend_on_input_partitions(spark, odd_dir):
     trees = [RandomForestClassifier(numTrees=5, maxDepth=8, seed=1).fit(models.placed(f.train.repartition(n))).toDebugString.split("\n", 1)[1]
              for n in (3, 7)]
     assert trees[0] == trees[1]
+
+
+def test_tree_criteria(spark, data_root):
+    smallest = f"{data_root}/sf0.001"
+    predicted = {c: sorted(tuple(r) for r in models.decision_tree_classifier(spark, smallest, c).collect()) for c in ("gini", "entropy", "log_loss")}
+    assert predicted["entropy"] == predicted["log_loss"] and len(predicted["gini"]) == len(predicted["entropy"])
+    with pytest.raises(ValueError, match="unknown criterion"):
+        models.decision_tree_classifier(spark, smallest, "junk")
