@@ -170,7 +170,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
                                    "at": pa.array([x and x[0].astype(np.uint16).tobytes() for x in out], pa.binary()),
                                    "x": pa.array([x and x[1].astype(np.float32).tobytes() for x in out], pa.binary())})
 
-    sample = (rows.where(keep).withColumn("drawn", F.pmod(F.xxhash64(F.lit(4), "text"), F.lit(5)))
+    # Copies of a drawn text count once, however many rows hold it.
+    sample = (rows.where(keep).distinct().withColumn("drawn", F.pmod(F.xxhash64(F.lit(4), "text"), F.lit(5)))
               .mapInArrow(vectors, "lang string, drawn long, at binary, x binary").where("at is not null").toPandas()
               .sort_values(["lang", "x"], ignore_index=True))
     samples = [(np.frombuffer(a, np.uint16).astype(np.int64), np.frombuffer(x, np.float32).astype(np.float64)) for a, x in zip(sample["at"], sample["x"])]

@@ -12,39 +12,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipewright.llm.common import in_slices, text_bytes
-from pipewright.llm.words import hash_words, run_hashes
+from pipewright.llm.words import hash_words, marks, run_hashes
 from pipewright.session import ship_library
 
-# A sentence also ends at a comma, semicolon or colon: a passage that was pasted into the middle of a sentence then still lines up.
-_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?;:,\n", np.uint8))
-# The same marks in other scripts, as UTF-8 bytes read as one number.
-_FOREIGN_ENDS = np.array([int.from_bytes(c.encode(), "big") for c in "。、！？．；：，｡､…।॥၊။។៕።፣፤፥፧།؟۔؛،։"])
 _WINDOW = 8
-
-
-def marks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
-    """Where sentences end, the bytes of other scripts' marks, and where words begin in scripts without spaces: there each character counts as one."""
-    ends = _ENDS[data]
-    lead = np.flatnonzero(data >= 0xC0)
-    if not len(lead):
-        return ends, None, None
-    a, b, c = (np.append(data, [0, 0]).astype(np.int64)[lead + k] for k in range(3))
-    size = np.where(a >= 0xF0, 4, np.where(a >= 0xE0, 3, 2))
-    code = np.where(size == 2, a << 8 | b, a << 16 | b << 8 | c)
-    stop = np.isin(code, _FOREIGN_ENDS) & (size < 4)
-    gap, new = np.zeros(len(data), bool), np.zeros(len(data) + 4, bool)
-    for k in range(3):
-        gap[lead[stop & (size > k)] + k] = True
-    ends[lead[stop]] = True
-    # Thai and Lao, Burmese, Khmer, kana and Chinese characters.
-    alone = (((a == 0xE0) & (b >= 0xB8) & (b <= 0xBB)) | ((a == 0xE1) & np.isin(b, [0x80, 0x81, 0x82, 0x9E, 0x9F]))
-             | ((a >= 0xE3) & (a <= 0xE9)) | ((a == 0xF0) & (b >= 0xA0) & (b <= 0xB3)))
-    new[lead[alone]] = new[lead[alone] + size[alone]] = True
-    return ends, gap, new[:len(data)]
+_CHECK_STEP = 0xA0761D6478BD642F
 
 
 def cut_long(words: np.ndarray, begins: np.ndarray) -> None:
@@ -79,30 +55,34 @@ def sentence_starts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield words[a:b], np.append(first, b - a), starts[a:b][first] - bounds[i]
 
 
+def run_ends(first: np.ndarray, sentences: int, words: int) -> np.ndarray:
+    """For each sentence that begins a run, the end of its shortest run of at least ``sentences`` sentences and ``words`` words."""
+    ends = np.maximum(np.searchsorted(first, first[:-1] + words), np.arange(len(first) - 1) + sentences)
+    return ends[ends < len(first)]
+
+
 def sentence_runs(documents: DataFrame, row_id: str, text: str, sentences: int, words: int) -> DataFrame:
-    """Every shortest run of at least ``sentences`` sentences and ``words`` words: ``id``, ``content``, ``at``, ``size``, ``hash``."""
+    """Every shortest run: ``id`` and ``content`` of its text, its first sentence ``at``, and two independent hashes of its words, ``hash`` and ``check``."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
-            which, at, size, hashes = [], [], [], []
+            which, at, hashes, checks = [], [], [], []
             for i, (hashed, first, _) in enumerate(sentence_starts(batch.column("text"))):
-                k = np.arange(len(first) - 1)
-                end = np.maximum(np.searchsorted(first, first[:-1] + words), k + sentences)
-                k = k[end < len(first)]
-                if len(k):
-                    end = end[k]
-                    which.append(np.full(len(k), i))
-                    at.append(k)
-                    size.append(end - k)
-                    hashes.append(run_hashes(hashed, first[k], first[end]))
+                end = run_ends(first, sentences, words)
+                if len(end):
+                    which.append(np.full(len(end), i))
+                    at.append(np.arange(len(end)))
+                    hashes.append(run_hashes(hashed, first[:len(end)], first[end]))
+                    checks.append(run_hashes(hashed, first[:len(end)], first[end], _CHECK_STEP) >> np.uint64(32))
             if which:
                 rows = pa.array(np.concatenate(which))
                 yield pa.record_batch({"id": batch.column("id").take(rows), "content": batch.column("content").take(rows),
-                                       "at": pa.array(np.concatenate(at), pa.int32()), "size": pa.array(np.concatenate(size), pa.int32()),
-                                       "hash": pa.array(np.concatenate(hashes).view(np.int64))})
+                                       "at": pa.array(np.concatenate(at), pa.int32()),
+                                       "hash": pa.array(np.concatenate(hashes).view(np.int64)),
+                                       "check": pa.array(np.concatenate(checks).astype(np.uint32).view(np.int32))})
 
     ship_library(documents.sparkSession)
     rows = documents.select(F.col(row_id).cast("long").alias("id"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
-    return rows.mapInArrow(runs, "id long, content long, at int, size int, hash long")
+    return rows.mapInArrow(runs, "id long, content long, at int, hash long, check int")
 
 
 def remove_repeats(documents: DataFrame, row_id: str = "doc_id", text: str = "text", sentences: int = 3, words: int = 25) -> DataFrame:
@@ -113,13 +93,14 @@ def remove_repeats(documents: DataFrame, row_id: str = "doc_id", text: str = "te
     ``n_sentences``, ``n_removed`` (the pieces of long sentences count singly) and ``seen_in``, the sorted ids where the removed runs occur first. Rows
     equal in id and text count as one document and get the same result. Null
     stays null; texts shorter than a run stay as they are; columns named as the results are replaced.
+    Words of any length are whole, so a text is cut alike wherever it lies in the table. An empty table gives an empty one.
     """
     documents = documents.drop("n_sentences", "n_removed", "seen_in")
-    runs = sentence_runs(documents, row_id, text, sentences, words)
     here = F.struct("id", "content", "at")
-    first = runs.groupBy("hash").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").select("hash", "first")
-    later = (runs.join(first, "hash").where(here != F.col("first")).groupBy("id", "content")
-             .agg(F.collect_set(F.struct("at", "size")).alias("__runs"), F.array_sort(F.collect_set("first.id")).alias("seen_in")))
+    # One shuffle of all runs: a run occurs about once in a text of many, so even one that every text holds is a small part of them.
+    same = Window.partitionBy("hash", "check").orderBy("id", "content", "at")
+    later = (sentence_runs(documents, row_id, text, sentences, words).withColumn("first", F.first(here).over(same)).where(here != F.col("first"))
+             .groupBy("id", "content").agg(F.collect_set("at").alias("__runs"), F.array_sort(F.collect_set("first.id")).alias("seen_in")))
 
     def clean(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, found in batches:
@@ -130,8 +111,10 @@ def remove_repeats(documents: DataFrame, row_id: str = "doc_id", text: str = "te
                     continue
                 (_, first, starts), = sentence_starts(pa.array([value]))
                 gone = np.zeros(len(starts), bool)
-                for s in spans if spans is not None else ():
-                    gone[s["at"]:s["at"] + s["size"]] = True
+                if spans is not None:
+                    end = run_ends(first, sentences, words)
+                    for at in spans:
+                        gone[at:end[at]] = True
                 if gone.any():
                     raw = value.encode()
                     edges = [*starts.tolist(), len(raw)]

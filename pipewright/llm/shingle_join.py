@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pipewright.llm.common import ROW, in_slices, numbered, tasks, text_bytes, written
 from pipewright.llm.components import connected_components, local_roots
-from pipewright.llm.words import hash_words, mix, shingle_hashes
+from pipewright.llm.words import hash_words, marks, mix, shingle_hashes
 from pipewright.session import ship_library
 
 HASHES, BAND, STEP = 96, 4, 32
@@ -28,7 +28,7 @@ HASHES, BAND, STEP = 96, 4, 32
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of each text's n-grams; a text without words has one for all its bytes, an empty one has none."""
     data, bounds = text_bytes(column)
-    words, starts, _ = hash_words(data)
+    words, starts, _ = hash_words(data, *marks(data)[1:])
     edges = np.searchsorted(starts, bounds)
     for i in range(len(bounds) - 1):
         found = np.unique(shingle_hashes(words[edges[i]:edges[i + 1]], size))
@@ -186,12 +186,13 @@ def near_duplicates(documents: DataFrame, row_id: str = "doc_id", text: str = "t
     """``row_id``, ``component_id``, ``n_links`` and ``kept`` for every row.
 
     Two texts are linked where the sets of their runs of ``size`` words (letters and
-    digits, A-Z as a-z) have a Jaccard similarity of ``threshold`` or more. ``n_links`` counts the
+    digits, A-Z as a-z; in scripts without spaces each character is a word) have a Jaccard similarity of ``threshold`` or more. ``n_links`` counts the
     other rows linked to a row, copies included; ``component_id`` is the lowest id that links lead to, and
     ``kept`` marks the row that has it. ``tolerance`` is the posterior probability below which a pair is dropped.
 
     Texts of fewer words are one run. Texts without words are linked only to equal ones;
     null and empty texts link with nothing. Null ids rank last. Rows equal in id and text get the same result.
+    Words of any length are whole; an empty table gives an empty one.
     """
     ship_library(documents.sparkSession)
     keys = [F.xxhash64(text).alias("k1"), F.xxhash64(F.lit(1), text).alias("k2")]

@@ -1,6 +1,9 @@
 import random
+import re
 
-from pipewright.llm.sentence_spans import remove_repeats
+import pyarrow as pa
+
+from pipewright.llm.sentence_spans import remove_repeats, sentence_starts
 from tests.llm.rows import ODD_TEXTS, documents
 
 PASSAGE = ("Ships from every port came in that week, laden with salt and timber. The market filled by noon. "
@@ -57,3 +60,34 @@ def test_scripts_with_their_own_full_stops(spark):
         assert first.text == texts[0]
         assert later.seen_in == [0] and script(3)[:30] in later.text and script(4)[-30:] in later.text and script(2)[20:-20] not in later.text
         assert len(later.text) < len(texts[1]) - 0.6 * len(script(2))
+
+
+def plain_runs(text):
+    """Start, end and words of every shortest run of three sentences and 25 words; cuts come from the library, the search for repeats doesn't."""
+    (_, first, _), = sentence_starts(pa.array([text]))
+    words = re.findall(r"[0-9a-z]+", text.lower())
+    for at in range(len(first) - 1):
+        end = next((e for e in range(at + 3, len(first)) if first[e] - first[at] >= 25), None)
+        if end:
+            yield at, end, tuple(words[first[at]:first[end]])
+
+
+def test_removed_sentences_match_a_plain_search(spark):
+    # Words made up for the test; the last texts hold words longer than most texts.
+    rng = random.Random(5)
+    passages = [" ".join(f"p{i}w{rng.randrange(40)}" + rng.choice(["", "", "", ".", ","]) for _ in range(45)) for i in range(12)]
+    texts = [" ".join(rng.choice([rng.choice(passages), other(rng.randrange(10 ** 6), 20)]) for _ in range(6)) for _ in range(60)]
+    texts += [f"{c * 9_000} " + other(i, 30) + " " + passages[i] for i, c in enumerate("abcde")]
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        gone, where = set(), set()
+        for at, end, words in plain_runs(text):
+            if words in seen:
+                gone.update(range(at, end))
+                where.add(seen[words])
+            seen.setdefault(words, i)
+        expected[i] = (len(gone), sorted(where))
+    rows = documents(spark, texts).coalesce(1)
+    assert {r.doc_id: (r.n_removed, r.seen_in) for r in remove_repeats(rows).collect()} == expected
+    blank = rows.unionByName(documents(spark, [(-1, " " * (1 << 20))])).orderBy("doc_id").coalesce(1)
+    assert {r.doc_id: (r.n_removed, r.seen_in) for r in remove_repeats(blank).where("doc_id >= 0").collect()} == expected

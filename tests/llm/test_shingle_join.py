@@ -8,7 +8,8 @@ from tests.llm.rows import ODD_TEXTS, documents
 
 
 def shingles(text):
-    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    # Kana and Chinese characters are words of their own.
+    words = re.findall(r"[\u3040-\u9fff]|[0-9a-z\x80-\u303f\ua000-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     runs = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     return runs or ({text} if text else set())
 
@@ -72,6 +73,13 @@ def test_large_group_is_compared_in_parts(spark):
     agrees(documents(spark, rows), rows)
 
 
+def test_scripts_without_spaces(spark):
+    # Random characters, made up for the test.
+    letters = list(map(chr, np.random.default_rng(8).integers(0x4E00, 0x9FA0, 600)))
+    texts = ["".join(letters[:300]), "".join([*letters[:150], "一", *letters[151:300]]), "".join(letters[300:])]
+    assert [r.component_id for r in near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()] == [0, 0, 2]
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(None, "the same few words here"), (3, "the same few words here"), (3, "the same few words here"), (None, None), (None, "")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")

@@ -2,7 +2,7 @@ import re
 
 import numpy as np
 
-from pipewright.llm.words import hash_words, run_hashes, shingle_hashes
+from pipewright.llm.words import hash_words, marks, run_hashes, shingle_hashes
 
 
 def test_equal_words_and_runs_have_equal_hashes():
@@ -16,3 +16,16 @@ def test_equal_words_and_runs_have_equal_hashes():
     grams = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
     for found in (shingle_hashes(hashes, 5), run_hashes(hashes, np.arange(len(grams)), np.arange(len(grams)) + 5)):
         assert len(set(zip(grams, found.tolist()))) == len(set(grams)) == len(set(found.tolist()))
+
+
+def test_words_are_whole_wherever_they_lie():
+    # Words made up for the test: one far longer than a block, and short ones at the ends of blocks.
+    text = ("start " + "long" * 700_000 + " Mid日本dle " + "x" * 9_000 + " end").encode()
+    alone = np.frombuffer(text, np.uint8)
+    expected, starts, ends = hash_words(alone, *marks(alone)[1:])
+    assert len(expected) == 8 and ends[1] - starts[1] == 2_800_000
+    for shift in (1, (1 << 20) - 3, (1 << 20) - 9_000):
+        moved = np.frombuffer(b" " * shift + text, np.uint8)
+        got, at, _ = hash_words(moved, *marks(moved)[1:])
+        assert (got == expected).all() and (at == starts + shift).all()
+        assert len(hash_words(moved)[0]) == 5
