@@ -8,14 +8,15 @@ bounded by the file's size.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewright.functions.columns import DECIMAL_NUMBER_PATTERN
-from pipewright.session import run_folder
-from pipewright.sources import csv_text
+from pipewright.session import output_root, run_folder
+from pipewright.sources import csv_text, registry
 from pipewright.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
@@ -84,9 +85,14 @@ def _registered_kind() -> F.Column:
             .otherwise("text"))
 
 
+def registry_path(spark: SparkSession, data_dir: str) -> str:
+    """The registry of the uploads in ``data_dir``, in the shared output folder."""
+    return f"{output_root(spark)}/dataset_registry/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def register_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column list, true record count and inferred kind of every column of every accepted
-    upload.  The registry keeps one record per dataset: its latest accepted upload."""
+    upload.  A lasting registry keeps one record per dataset: its latest accepted upload that has a header."""
     parsed = parsed_uploads(spark, data_dir).cache()
     ok = parsed.where(F.col("bad_record").isNull()).select(
         "upload_id", F.size("records").cast("bigint").alias("n_records"),
@@ -96,15 +102,65 @@ def register_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
                        "null_count", _registered_kind().alias("kind"), "received_at").cache()
     latest = (out.groupBy("dataset_id")
               .agg(F.max_by("upload_id", F.struct("received_at", "upload_id")).alias("upload_id")))
-    registry = (out.join(latest.select("upload_id"), "upload_id")
-                .groupBy("dataset_id", "upload_id", "n_records", "n_columns")
-                .agg(F.array_sort(F.collect_list(F.struct("column_no", "column_name", "kind"))).alias("columns")))
-    registry.write.parquet(f"{run_folder(spark, 'register_datasets')}/datasets")
+    records = (out.join(latest.select("upload_id"), "upload_id")
+               .groupBy("dataset_id", "upload_id", "received_at", "n_records", "n_columns")
+               .agg(F.array_sort(F.collect_list(F.struct("column_no", "column_name", "kind"))).alias("columns")))
+    n = registry.upsert(records, registry_path(spark, data_dir))
+    log.info("register_datasets: %d datasets new or replaced", n)
     result = out.drop("received_at")
     parsed.unpersist()
     return result
 
 
+def dataset_summary_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names, column count and record count of every registered dataset, from the registry.
+
+    Uploads that arrived since the last registration are registered first.
+    """
+    register_datasets(spark, data_dir)
+    return registry.read_registry(spark, registry_path(spark, data_dir)).select(
+        "dataset_id", "upload_id", F.col("columns.column_name").alias("columns"), "n_columns", "n_records")
+
+
+MERGED_NUMBERS = ["price", "area", "bedrooms", "bathrooms", "stories", "parking"]
+MERGED_TEXTS = ["mainroad", "guestroom", "basement", "hotwaterheating", "airconditioning", "prefarea", "furnishingstatus"]
+
+
+def number_in(cell: Column) -> Column:
+    """A decimal number with white space around it ignored; any other text is null."""
+    bare = F.regexp_replace(cell, r"(?U)^\s+|\s+$", "")
+    return F.when(bare.rlike(DECIMAL_NUMBER_PATTERN), bare.try_cast("double"))
+
+
+def merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of every dataset's current file as one typed listings table.
+
+    A file is current when it is the latest accepted one with a header. Columns are taken by their exact
+    header name, the first if repeated; one that a file lacks is null. Rejected files are
+    written beside the table with their first bad record number, as are the counts of cells that are no numbers.
+    """
+    parsed = parsed_uploads(spark, data_dir).drop("content").cache()
+    folder = run_folder(spark, "merge_uploads")
+    parsed.where(F.col("bad_record").isNotNull()).select("upload_id", "dataset_id", "bad_record").write.parquet(f"{folder}/rejected")
+    accepted = parsed.where(F.col("bad_record").isNull() & (F.size("header") > 0))
+    current = accepted.groupBy("dataset_id").agg(F.max_by("upload_id", F.struct("received_at", "upload_id")).alias("upload_id"))
+    records = accepted.join(current.select("upload_id"), "upload_id").select(
+        "dataset_id", "upload_id", "header", F.posexplode("records").alias("at", "record"))
+
+    def cell(name: str) -> Column:
+        # Position 0, for a header without the name, becomes -1 and so null.
+        return csv_text.missing_to_null(F.get("record", (F.array_position("header", F.lit(name)) - 1).cast("int")))
+
+    texts = records.select("dataset_id", "upload_id", (F.col("at") + 1).cast("bigint").alias("record_no"),
+                           *[cell(c).alias(c) for c in MERGED_NUMBERS + MERGED_TEXTS])
+    texts.select(*["dataset_id", "upload_id", "record_no"], *[number_in(F.col(c)).alias(c) for c in MERGED_NUMBERS],
+                 *MERGED_TEXTS).write.parquet(f"{folder}/listings")
+    (texts.agg(*[F.count_if(F.col(c).isNotNull() & number_in(F.col(c)).isNull()).alias(c) for c in MERGED_NUMBERS])
+     .write.parquet(f"{folder}/not_numbers"))
+    parsed.unpersist()
+    return spark.read.parquet(f"{folder}/listings")
+
+
 def _r4(c: F.Column) -> F.Column:
     return F.round(c, 4)
 
