@@ -195,15 +195,15 @@ def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified(model.transform(f.test))
 
 
-def svc_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Soft-margin SVC (C = 1) with an RBF kernel through 500 random Fourier features."""
+def svc_classifier(spark: SparkSession, data_dir: str, kernel: str = "rbf") -> DataFrame:
+    """Soft-margin SVC (C = 1) through 500 features that approximate the kernel: 'rbf', 'linear', 'poly' or 'sigmoid'."""
     f = model_frame(spark, data_dir, "classification")
     train = placed(f.train).cache()
     try:
-        fmap, svc = fit_svc(train, "features", "label", f.d, C=1.0, dim=500, seed=SEED)
+        model = fit_svc(train, "features", "label", f.d, C=1.0, dim=500, seed=SEED, kernel=kernel)
     finally:
         train.unpersist()
-    return _classified(svc.transform(fmap.transform(f.test)))
+    return _classified(model.transform(f.test))
 
 
 def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,8 +96,8 @@ def test_kernel_svc_and_adaboost_beat_constant(spark):
     from pipewright.operators.kernel import fit_svc
     df, _, y = _planted(spark)
     base = max(y.mean(), 1 - y.mean())
-    fmap, svc = fit_svc(df, "features", "label", 3, C=1.0, dim=500)
-    acc = svc.transform(fmap.transform(df)).select(
+    model = fit_svc(df, "features", "label", 3, C=1.0, dim=500)
+    acc = model.transform(df).select(
         F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc > base + 0.1
     ada = AdaBoostClassifier(n_estimators=10).fit(df)
