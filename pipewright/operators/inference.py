@@ -13,14 +13,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pipewright.functions.columns import col
-from pipewright.operators.text import mean_token_embedding
+from pipewright.operators.text import word_means
 from pipewright.session import ship_library
 
 
@@ -68,25 +67,8 @@ def embed_words(df: DataFrame, text_col: str, encoder: DataFrame, size: int, mos
     ``most_local`` tokens goes to the workers, so that texts stay where they are;
     a larger one is joined to the words of each distinct text.
     """
-    ship_library(df.sparkSession)
-    known = encoder.groupBy("token").agg(F.min("vector").alias("vector"))
-    rows = known.limit(most_local + 1).collect()
-    if len(rows) > most_local:
-        vectors = known.select("token", array_to_vector(F.col("vector").cast("array<double>")).alias("vec"))
-        return mean_token_embedding(df, text_col, vectors, size, every_word)
-    shared = df.sparkSession.sparkContext.broadcast(
-        ({r["token"]: i for i, r in enumerate(rows)}, np.array([r["vector"] for r in rows], np.float64).reshape(-1, size)))
-
-    @F.pandas_udf("array<double>")
-    def embed(texts: pd.Series) -> pd.Series:
-        places, vectors = shared.value
-        out = []
-        for words in texts:
-            found = [places[w] for w in words if w in places]
-            out.append(vectors[found].mean(axis=0) if found else np.zeros(size))
-        return pd.Series(out)
-
-    return df.withColumn("embedding", embed(every_word(col(text_col))))
+    known = encoder.groupBy("token").agg(F.min("vector").cast("array<double>").alias("vector"))
+    return word_means(df, text_col, known, size, every_word, most_local)
 
 
 LAYERS = ("input", "state", "bias", "output", "output_bias")

@@ -188,6 +188,32 @@ def mean_token_embedding(df: DataFrame, text_col: str, vectors: DataFrame, size:
             .drop("_k"))
 
 
+def word_means(df: DataFrame, text_col: str, known: DataFrame, size: int,
+               tokens: Callable[[Column], Column] = whitespace_tokens, most_local: int = 200_000) -> DataFrame:
+    """``embedding``: the mean vector of the text's ``tokens`` found in ``known`` (token once, vector array<double>); zeros when none is.
+
+    At most ``most_local`` vectors go to the workers, so that texts stay where they are;
+    more are joined to the words of each distinct text.
+    """
+    ship_library(df.sparkSession)
+    rows = known.limit(most_local + 1).collect()
+    if len(rows) > most_local:
+        return mean_token_embedding(df, text_col, known.select("token", array_to_vector("vector").alias("vec")), size, tokens)
+    shared = df.sparkSession.sparkContext.broadcast(
+        ({r["token"]: i for i, r in enumerate(rows)}, np.array([r["vector"] for r in rows], np.float64).reshape(-1, size)))
+
+    @pandas_udf("array<double>")
+    def embed(texts: pd.Series) -> pd.Series:
+        places, vectors = shared.value
+        out = []
+        for words in texts:
+            found = [places[w] for w in words if w in places]
+            out.append(vectors[found].mean(axis=0) if found else np.zeros(size))
+        return pd.Series(out)
+
+    return df.withColumn("embedding", embed(tokens(col(text_col))))
+
+
 def hash_embedding(df: DataFrame, text_col: str, size: int = 50, seed: int = 42) -> DataFrame:
     """Mean of one pseudo-random normal vector per token occurrence; needs no training."""
     ship_library(df.sparkSession)
@@ -214,7 +240,7 @@ def fit_word2vec(df: DataFrame, text_col: str, size: int = 50, window: int = 5,
     return w2v.fit(tok)
 
 
-def word2vec_embedding(df: DataFrame, model, text_col: str, size: int = 50) -> DataFrame:
+def word2vec_embedding(df: DataFrame, model, text_col: str, size: int = 50, most_local: int = 200_000) -> DataFrame:
     """Mean vector of the row's words that are in the model's vocabulary; zeros when none."""
-    vectors = model.getVectors().select(F.col("word").alias("token"), F.col("vector").alias("vec"))
-    return mean_token_embedding(df, text_col, vectors, size)
+    known = model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
+    return word_means(df, text_col, known, size, most_local=most_local)

@@ -46,6 +46,18 @@ def test_word2vec_single_known_word(spark):
     assert rows[2] == pytest.approx(vecs["bb"], rel=1e-5) and rows[3] == [0.0] * 8
 
 
+def test_word2vec_embeds_texts_where_they_are(spark):
+    from pipewright.operators import text
+    df = spark.createDataFrame([(1, "aa bb zz"), (2, None), (3, "zz"), (4, "bb aa aa")], "k int, t string")
+    model = text.fit_word2vec(df.where("k = 4"), "t", 8, 2, 1, 42, partitions=1)
+    vecs = {r.word: np.array(r.vector) for r in model.getVectors().collect()}
+    expected = [(vecs["aa"] + vecs["bb"]) / 2, np.zeros(8), np.zeros(8), (2 * vecs["aa"] + vecs["bb"]) / 3]
+    for most in (1, 10):
+        out = text.word2vec_embedding(df, model, "t", 8, most_local=most)
+        assert np.allclose([r.embedding for r in out.orderBy("k").collect()], expected)
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hash_embedding_ignores_token_order(spark):
     from pipewright.operators import text
     rng = np.random.default_rng(8)
