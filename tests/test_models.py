@@ -151,3 +151,20 @@ def test_tree_criteria(spark, data_root):
     assert predicted["entropy"] == predicted["log_loss"] and len(predicted["gini"]) == len(predicted["entropy"])
     with pytest.raises(ValueError, match="unknown criterion"):
         models.decision_tree_classifier(spark, smallest, "junk")
+
+
+@pytest.mark.parametrize("rule", ["perceptron", "pa1"])
+def test_parts_advance_together_as_plain_loops_do(spark, rule):
+    from pipewright.operators.online import packed_parts, run_rule
+    rng = np.random.default_rng(3)
+    x, y, start = rng.normal(size=(103, 2)), rng.choice([-1.0, 1.0], 103), np.array([0.1, -0.2, 0.3])
+    df = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "x array<double>, y double").coalesce(1)
+    (block,) = packed_parts(df, 3, part_rows=25).collect()
+    got = run_rule(np.frombuffer(block.rows).reshape(-1, block.parts, 3), start, rule, 1.0)
+    assert len(got) == 4
+    for part, found in enumerate(got):
+        w = start.copy()
+        for a, b in list(zip(np.hstack([x, np.ones((103, 1))]), y))[part * 26:part * 26 + 26]:
+            margin = b * (a @ w)
+            w += b * a * (margin <= 0 if rule == "perceptron" else min(1.0, max(0.0, 1 - margin) / (a @ a)))
+        assert np.allclose(found, w)
