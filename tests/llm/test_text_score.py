@@ -85,3 +85,13 @@ def test_scrambled_words_score_lower(spark, sf_dir):
     held = frame.where("doc_id % 2 = 1")
     plain, scrambled = (sum(r.score for r in score_texts(f, model).collect()) for f in (held, held.selectExpr("doc_id", "reverse(text) as text")))
     assert plain > 0.9 * scrambled
+
+
+def test_weights_are_learned_from_every_word(spark, monkeypatch):
+    from pipewright.llm import text_score
+    monkeypatch.setattr(text_score, "GROUP_WORDS", 500)
+    # Words made up for the test.
+    words = [f"w{i * 7919 % 10007:x}q" for i in range(3_000)]
+    model = fit_text_model(documents(spark, [" ".join(words), " ".join(words[:100])]), common_words=5)
+    # Each bit of each occurrence, the end of both texts included, is in the table that corrects the mixed values.
+    assert model.hits.sum() == 8 * (sum(len(w) + 1 for w in [*words, *words[:100]]) + 2)
