@@ -68,3 +68,14 @@ def test_price_job_scores_every_test_row(spark, data_root):
     held = spark.read.parquet(f"{smallest}/listings.parquet").where("price IS NOT NULL AND listed_at >= TIMESTAMP_NTZ '2026-01-01 00:00:00'")
     assert len(got) == held.count() and all(r["prediction"] is not None for r in got)
     assert sum(r["actual"] for r in got) == held.agg(F.sum("price")).first()[0]
+
+
+def test_rows_in_the_same_bins_are_summed_once(spark, noisy, monkeypatch):
+    from pipewright.operators import boosting
+    x, y = np.round(noisy[0]), noisy[1]
+    lengths = []
+    monkeypatch.setattr(BoostedTrees, "_grow", lambda self, state, fresh, d, width: lengths.append(
+        state.map(lambda b: (len(b[1]), float(b[1].sum()))).reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))) or
+        {"feature": [-1], "bin": [0], "value": [0.0]})
+    boosting.BoostedTrees("squared", 1, 3, 0.1).fit(frame(spark, x, y))
+    assert lengths == [(len(np.unique(x, axis=0)), len(x))]
