@@ -351,9 +351,7 @@ def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def extra_trees_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 trees on all rows without bootstrap, a third of the features per split."""
     f = model_frame(spark, data_dir, "regression")
-    model = _fit(f, RandomForestRegressor(numTrees=100, featureSubsetStrategy="onethird", bootstrap=False,
-                                          maxDepth=MAX_TREE_DEPTH, seed=SEED, **DEEP_TREE))
-    return _regressed(model.transform(f.test))
+    return _regressed(Forest(f.task, 100, "onethird", bootstrap=False, seed=SEED).fit(f.train).transform(f.test))
 
 
 def _gbt_regressor(spark, data_dir, depth, rate, min_leaf=1):
