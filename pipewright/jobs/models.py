@@ -343,9 +343,7 @@ def decision_tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 bootstrapped trees with every feature tried per split; mean of the trees."""
     f = model_frame(spark, data_dir, "regression")
-    model = _fit(f, RandomForestRegressor(numTrees=100, featureSubsetStrategy="all", bootstrap=True,
-                                          maxDepth=MAX_TREE_DEPTH, seed=SEED, **DEEP_TREE))
-    return _regressed(model.transform(f.test))
+    return _regressed(Forest(f.task, 100, seed=SEED).fit(f.train).transform(f.test))
 
 
 def extra_trees_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
