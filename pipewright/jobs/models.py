@@ -156,8 +156,7 @@ def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def bagging_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten bootstrapped trees with every feature tried at each split."""
     f = model_frame(spark, data_dir, "classification")
-    model = _fit(f, _forest(10, "all", True))
-    return _classified(model.transform(f.test))
+    return _classified(Forest(f.task, 10, seed=SEED).fit(f.train).transform(f.test))
 
 
 def extra_trees_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
