@@ -162,8 +162,7 @@ def bagging_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def extra_trees_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 trees on all rows (no bootstrap) with random feature subsets per split."""
     f = model_frame(spark, data_dir, "classification")
-    model = _fit(f, _forest(100, "sqrt", False))
-    return _classified(model.transform(f.test))
+    return _classified(Forest(f.task, 100, "sqrt", bootstrap=False, seed=SEED).fit(f.train).transform(f.test))
 
 
 def _gbt_classifier(spark, data_dir, depth, rate, min_leaf=1):
