@@ -4,6 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from pipewright.jobs import models
+from pipewright.operators import boosting
 from pipewright.operators.boosting import BoostedTrees, leaves, margins
 
 
@@ -79,3 +80,17 @@ def test_rows_in_the_same_bins_are_summed_once(spark, noisy, monkeypatch):
         {"feature": [-1], "bin": [0], "value": [0.0]})
     boosting.BoostedTrees("squared", 1, 3, 0.1).fit(frame(spark, x, y))
     assert lengths == [(len(np.unique(x, axis=0)), len(x))]
+
+
+def test_features_with_few_values_are_cut_by_counts(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.integers(0, 2, 2000), rng.integers(0, 300, 2000), rng.normal(size=2000).round(3)])
+    rows = spark.createDataFrame([(r.tolist(),) for r in x], "x array<double>")
+    seen = []
+    plain = F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda *args: seen.append(args) or plain(*args))
+    found = [boosting.quantile_cuts(rows, 3, 64)]
+    assert len(seen) == 1
+    monkeypatch.setattr(boosting, "FEW_VALUES", -1)
+    found.append(boosting.quantile_cuts(rows, 3, 64))
+    assert len(seen) == 4 and all(np.array_equal(a, b) for a, b in zip(*found))
