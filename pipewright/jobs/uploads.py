@@ -195,13 +195,13 @@ def dataset_row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cached row count (physical lines minus one) against the true record count of each
     dataset's uploaded files; written out, with wrong datasets flagged."""
     datasets = read_table(spark, data_dir, "datasets").select("dataset_id", "row_count")
-    parsed = parsed_uploads(spark, data_dir)
+    counted = csv_text.count_uploads(spread(_uploads(spark, data_dir)))
     content = F.col("content")
     lf = F.length(content) - F.length(F.regexp_replace(content, "\n", ""))
     physical = lf + F.when((F.length(content) > 0) & ~content.endswith("\n"), 1).otherwise(0) - 1
-    per_file = parsed.select(
+    per_file = counted.select(
         "dataset_id", "upload_id", physical.cast("bigint").alias("physical_lines_minus_one"),
-        F.when(F.col("bad_record").isNull(), F.size("records")).cast("bigint").alias("n_records"),
+        F.when(F.col("bad_record").isNull(), F.col("n_records")).alias("n_records"),
         F.col("bad_record").isNotNull().alias("rejected"))
     audit = (datasets.join(per_file, "dataset_id")
              .select("dataset_id", "upload_id", F.col("row_count").alias("cached_row_count"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,15 +33,26 @@ PARSED = T.StructType([
 ])
 
 
+def csv_rows(text: str | None) -> Iterator[list[str]]:
+    """The header and the records of one CSV file, one after the other."""
+    text = (text or "").removeprefix("\ufeff")
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))  # a field may be as long as the file
+    return filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True))
+
+
+def count_csv_text(text: str | None) -> tuple[int, int | None]:
+    """Number of records and first bad record number or None of one CSV file, without keeping its records."""
+    rows, n, bad = csv_rows(text), 0, None
+    width = len(next(rows, []))
+    for n, row in enumerate(rows, 1):
+        if bad is None and len(row) != width:
+            bad = n
+    return n, bad
+
+
 def parse_csv_text(text: str | None) -> tuple[list[str], list[list[str]], int | None]:
     """(header, records, first bad record number or None) of one CSV file."""
-    if not text:
-        return [], [], None
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))  # a field may be as long as the file
-    rows = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
-                                  doublequote=True) if r]
+    rows = list(csv_rows(text))
     if not rows:
         return [], [], None
     header, records = rows[0], rows[1:]
@@ -55,6 +67,11 @@ def parse_csv(content: pd.Series) -> pd.DataFrame:
                          "bad_record": pd.array([o[2] for o in out], dtype="Int64")})
 
 
+@pandas_udf(T.StructType([T.StructField("n_records", T.LongType()), T.StructField("bad_record", T.LongType())]))
+def count_csv(content: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([count_csv_text(t) for t in content], columns=["n_records", "bad_record"]).astype("Int64")
+
+
 def missing_to_null(c: Column) -> Column:
     return F.when(c.isin(list(MISSING_MARKERS)), F.lit(None).cast("string")).otherwise(c)
 
@@ -67,6 +84,12 @@ def parse_uploads(uploads: DataFrame, key: str = "upload_id") -> DataFrame:
             .select("*", "_p.header", "_p.records", "_p.bad_record").drop("_p"))
 
 
+def count_uploads(uploads: DataFrame, key: str = "upload_id") -> DataFrame:
+    """One row per distinct file: key columns plus ``n_records`` and ``bad_record``."""
+    ship_library(uploads.sparkSession)
+    return uploads.dropDuplicates([key]).withColumn("_p", count_csv("content")).select("*", "_p.*").drop("_p")
+
+
 def cells(parsed: DataFrame, keys: list[str], keep_empty: bool = False) -> DataFrame:
     """(keys..., record_no, column_no, column_name, value) for accepted files; markers -> null.
 

@@ -93,3 +93,10 @@ def test_file_without_records_keeps_its_columns(spark, tmp_path):
     assert found == {(1, "x"): (0, 0, "text"), (1, "y"): (0, 0, "text"), (2, "z"): (1, 0, "numerical")}
     assert {(r.upload_id, r.column_name, r.null_count) for r in uploads.profile_uploads(spark, str(tmp_path)).collect()} == {
         (1, "x", 0), (1, "y", 0), (2, "z", 0)}
+
+
+def test_counts_equal_those_of_parsed_files():
+    from pipewright.sources.csv_text import count_csv_text, parse_csv_text
+    for text in (None, "", "\n\n", "a,b\n1,2\n\n3\n4,5,6\n", '﻿a\r\n"x\ny"\r\n', "a,b\n1,2\n3,4"):
+        _, records, bad = parse_csv_text(text)
+        assert count_csv_text(text) == (len(records), bad)
